@@ -90,6 +90,28 @@ def keep_first_rows(cleaned: DataFrame, columns=("label", "subject", "body_raw")
     )
 
 
+def text_groups(cleaned: DataFrame, columns=("label",)) -> DataFrame:
+    """One row per distinct clean_text, the empty text included: the number of copies and
+    the lowest email_id with its own values in ``columns``."""
+    cols = [c for c in columns if c in cleaned.columns]
+    first = F.min_by(F.struct(F.col(ORDER_KEY), *[F.col(c) for c in cols]), ORDER_KEY).alias("_first")
+    return cleaned.groupBy("clean_text").agg(F.count(F.lit(1)).alias("copies"), first).select(
+        "clean_text", "copies", *[F.col(f"_first.{c}").alias(c) for c in [ORDER_KEY, *cols]]
+    )
+
+
+def funnel_from_groups(groups: DataFrame) -> DataFrame:
+    """The cleaning funnel from per-text groups (``copies`` and the first ``label``)."""
+    is_empty = F.length("clean_text") == 0
+    return groups.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("input_rows"),
+        F.coalesce(F.sum(F.when(is_empty, F.col("copies"))), F.lit(0)).cast("long").alias("dropped_empty"),
+        F.coalesce(F.sum(F.when(~is_empty, F.col("copies") - 1)), F.lit(0)).cast("long").alias("dropped_duplicate"),
+        F.count_if(~is_empty).cast("long").alias("final_rows"),
+        F.bround(100 * F.avg(F.when(~is_empty, F.col("label"))), 1).alias("positive_pct"),
+    )
+
+
 def cleaning_funnel(cleaned: DataFrame) -> DataFrame:
     """One row: input, dropped-empty, dropped-duplicate and final counts, and the
     survivors' phishing share in percent to 1 decimal.  Empties go before duplicates.
@@ -98,16 +120,9 @@ def cleaning_funnel(cleaned: DataFrame) -> DataFrame:
     """
     groups = cleaned.groupBy("clean_text").agg(
         F.count(F.lit(1)).alias("copies"),
-        F.min_by("label", ORDER_KEY).alias("first_label"),
-    )
-    is_empty = F.length("clean_text") == 0
-    return groups.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("input_rows"),
-        F.coalesce(F.sum(F.when(is_empty, F.col("copies"))), F.lit(0)).cast("long").alias("dropped_empty"),
-        F.coalesce(F.sum(F.when(~is_empty, F.col("copies") - 1)), F.lit(0)).cast("long").alias("dropped_duplicate"),
-        F.count_if(~is_empty).cast("long").alias("final_rows"),
-        F.bround(100 * F.avg(F.when(~is_empty, F.col("first_label"))), 1).alias("positive_pct"),
+        F.min_by("label", ORDER_KEY).alias("label"),
     )
+    return funnel_from_groups(groups)
 
 
 def token_counts(survivors: DataFrame) -> DataFrame:
