@@ -87,3 +87,20 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def path_fingerprint(spark: SparkSession, path: str) -> str:
+    """Size and modification time of a file or folder, to key artifacts derived from it."""
+    fs, p = _hadoop_path(spark, path)
+    status = fs.getFileStatus(p)
+    size = fs.getContentSummary(p).getLength() if status.isDirectory() else status.getLen()
+    return f"{fs.makeQualified(p).toString()}|{size}|{status.getModificationTime()}"
+
+
+def publish(spark: SparkSession, staging: str, target: str) -> bool:
+    """Moves a completed ``staging`` folder to ``target`` unless ``target`` exists.
+
+    Readers only ever see a complete ``target``.  Returns False when another run
+    published first; its ``target`` is then used and ``staging`` stays as it is.
+    """
+    return rename_path(spark, staging, target)
