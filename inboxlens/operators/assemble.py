@@ -48,17 +48,30 @@ def combined_long(feats: DataFrame, weights: DataFrame, key: str = "email_id", l
 VECTOR_STRUCT = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
 
 
-def sparse_vector_struct(entries: DataFrame, feats: DataFrame, width: int, key: str = "email_id",
-                         carry=("label",)) -> DataFrame:
-    """One row per email of ``feats`` with its entries as a sparse-vector struct.
+def sparse_vector_rows(feats: DataFrame, weights: DataFrame, width: int, key: str = "email_id",
+                       carry=("label",)) -> DataFrame:
+    """One row per email of ``feats`` with all its entries as a sparse-vector struct.
 
     The struct has the storage layout of MLlib's vector type, so a Parquet table of it
-    reads back as vectors (see ``read_vectors``).  Emails with no entry get an empty
-    (all-zero) vector.  Grouping is per email, so a group is bounded by one email's terms.
+    reads back as vectors (see ``read_vectors``).  Structural entries come from the
+    email's own row; TF-IDF entries are gathered per email from ``weights``, which is
+    already partitioned by email, so only the feature rows move for the join.  A group
+    is one email's terms, bounded by its text.  Emails without entries get a zero vector.
     """
-    grouped = entries.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("feature_index", "value"))).alias("e"))
-    joined = feats.select(key, *carry).join(grouped, key, "left")
-    e = F.coalesce(F.col("e"), F.array().cast("array<struct<feature_index:int,value:double>>"))
+    entry = "struct<feature_index:int,value:double>"
+    tfidf = weights.where(F.col("weight") != 0).groupBy(key).agg(
+        F.array_sort(
+            F.collect_list(F.struct((F.col("term_index") + OFFSET).cast("int").alias("feature_index"),
+                                    F.col("weight").alias("value")))
+        ).alias("_t")
+    )
+    structural = F.filter(
+        F.array(*[F.struct(F.lit(i).alias("feature_index"), as_float32(f).alias("value"))
+                  for i, f in enumerate(FEATURES)]),
+        lambda x: x["value"] != 0,
+    )
+    joined = feats.select(key, *carry, structural.alias("_s")).join(tfidf, key, "left")
+    e = F.concat(F.col("_s"), F.coalesce(F.col("_t"), F.array().cast(f"array<{entry}>")))
     vec = F.struct(
         F.lit(0).cast("tinyint").alias("type"),
         F.lit(width).cast("int").alias("size"),

@@ -20,7 +20,6 @@ from inboxlens.sources import models as MD
 from inboxlens.sources.storage import (
     materialize,
     new_run_path,
-    path_exists,
     path_fingerprint,
     publish,
     work_path,
@@ -59,22 +58,38 @@ class FeatureBuild:
 
 
 def build_features(spark: SparkSession, data_dir: str, out: str | None = None,
-                   settings: TF.TfidfSettings | None = None) -> FeatureBuild:
-    """Stores the survivors (label, clean_text, 18 features), fits and stores the vocabulary."""
+                   settings: TF.TfidfSettings | None = None, vocab_path: str | None = None) -> FeatureBuild:
+    """Stores the survivors (label, clean_text, 18 features) and the vocabulary.
+
+    With ``vocab_path`` the saved vocabulary and its settings are used as they are;
+    otherwise a vocabulary is fitted on the survivors and stored.
+    """
     out = out or new_run_path(spark, "features")
-    settings = settings or TF.TfidfSettings()
-    settings.stop_words = stop_words(spark, data_dir)
     surv = materialize(survivors(corpus(spark, data_dir), with_features=True), f"{out}/survivors")
     n_docs = surv.count()
-    settings.n_docs = n_docs
-    tf = TF.term_frequencies(surv, settings.stop_words, carry=("label",), ngram_max=settings.ngram_max)
-    vocab = materialize(TF.fit_vocabulary(TF.document_frequencies(tf), n_docs, settings), f"{out}/vocabulary_fit")
-    if vocab.limit(1).count() == 0:
-        raise ValueError("the vocabulary is empty: no term meets the document-frequency bounds")
+    if vocab_path:
+        vocab, settings = MD.load_vocabulary(spark, vocab_path)
+        tf = TF.term_frequencies(surv, settings.stop_words, carry=("label",), ngram_max=settings.ngram_max)
+    else:
+        settings = settings or TF.TfidfSettings()
+        settings.stop_words = stop_words(spark, data_dir)
+        settings.n_docs = n_docs
+        tf = TF.term_frequencies(surv, settings.stop_words, carry=("label",), ngram_max=settings.ngram_max)
+        fitted = TF.fit_vocabulary(TF.document_frequencies(tf), n_docs, settings)
+        vocab = materialize(fitted, f"{out}/vocabulary_fit")
+        if vocab.limit(1).count() == 0:
+            raise ValueError("the vocabulary is empty: no term meets the document-frequency bounds")
     weights = TF.tfidf_weights(tf, vocab, carry=("label",), sublinear=settings.sublinear_tf)
     return FeatureBuild(surv, n_docs, settings, tf, vocab, weights, out)
 
 
+def model_registry_path(spark: SparkSession, data_dir: str, *parts: str,
+                        settings: TF.TfidfSettings | None = None) -> str:
+    """A folder for artifacts fitted on this corpus, keyed by its files and the settings."""
+    settings = settings or TF.TfidfSettings()
+    return work_path(spark, "models", _vocabulary_key(spark, data_dir, settings), *parts)
+
+
 def _vocabulary_key(spark: SparkSession, data_dir: str, settings: TF.TfidfSettings) -> str:
     parts = [path_fingerprint(spark, table_path(data_dir, n)) for n in ("mail_corpus", STOP_WORDS)]
     parts.append(json.dumps({k: v for k, v in settings.to_dict().items() if k not in ("stop_words", "n_docs")}))
@@ -84,7 +99,7 @@ def _vocabulary_key(spark: SparkSession, data_dir: str, settings: TF.TfidfSettin
 def saved_vocabulary_path(spark: SparkSession, data_dir: str, settings: TF.TfidfSettings | None = None) -> str:
     """Where the vocabulary fitted on this corpus is kept; fitted and saved on first use."""
     settings = settings or TF.TfidfSettings()
-    target = work_path(spark, "models", _vocabulary_key(spark, data_dir, settings), "tfidf")
+    target = model_registry_path(spark, data_dir, "tfidf", settings=settings)
     if not MD.has_vocabulary(spark, target):
         staging = new_run_path(spark, "tfidf_fit")
         fb = build_features(spark, data_dir, staging, settings)
