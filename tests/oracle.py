@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -22,7 +23,7 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -32,7 +33,13 @@ def _norm(v):
         except (ValueError, AttributeError):
             pass
     if isinstance(v, pd.Timestamp):
-        v = v.to_pydatetime().replace(tzinfo=None)
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "tolist"):
         v = v.tolist()
     return v
