@@ -104,3 +104,11 @@ def publish(spark: SparkSession, staging: str, target: str) -> bool:
     published first; its ``target`` is then used and ``staging`` stays as it is.
     """
     return rename_path(spark, staging, target)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
