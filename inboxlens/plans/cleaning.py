@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 from inboxlens.functions import text as TX
@@ -89,3 +90,21 @@ def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+
+def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean texts whose copies carry different labels: label noise to audit.
+
+    Per non-empty clean text with both a phishing and a legitimate copy: the first
+    email, the number of copies and the count of each label.
+    """
+    groups = cleaned(corpus(spark, data_dir)).groupBy("clean_text").agg(
+        F.min("email_id").alias("first_email_id"),
+        F.count(F.lit(1)).alias("copies"),
+        F.count_if(F.col("label") == 1).cast("long").alias("phishing"),
+        F.count_if(F.col("label") == 0).cast("long").alias("legitimate"),
+        F.max(F.length("clean_text")).alias("_len"),
+    )
+    return groups.where((F.col("_len") > 0) & (F.col("phishing") > 0) & (F.col("legitimate") > 0)).select(
+        "first_email_id", "copies", "phishing", "legitimate"
+    )

@@ -75,3 +75,18 @@ def test_validate_stage_writes_report(spark, sf001, tmp_path):
     files = [f for f in os.listdir(f"{out}/quality_report") if f.endswith(".json")]
     rec = json.loads(open(f"{out}/quality_report/{files[0]}").read())
     assert set(rec) >= {"n_rows", "label_counts", "body_char_len", "label_rate_by_url_flag"}
+
+
+def test_label_conflicts_brute_force(spark, sf001):
+    from inboxlens.plans import cleaning
+    from inboxlens.plans.common import cleaned, corpus
+
+    got = sorted(tuple(r) for r in cleaning.label_conflicts(spark, sf001).collect())
+    rows = cleaned(corpus(spark, sf001)).select("email_id", "label", "clean_text").toPandas()
+    rows = rows[rows.clean_text.str.len() > 0]
+    want = []
+    for _, g in rows.groupby("clean_text"):
+        p, l = int((g.label == 1).sum()), int((g.label == 0).sum())
+        if p and l:
+            want.append((int(g.email_id.min()), len(g), p, l))
+    assert got == sorted(want)
