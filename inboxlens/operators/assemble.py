@@ -48,12 +48,66 @@ def combined_long(feats: DataFrame, weights: DataFrame, key: str = "email_id", l
 VECTOR_STRUCT = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
 
 
+def structural_basis(feats: DataFrame, rel_floor: float = 1e-12) -> list[list[float]]:
+    """An orthonormal basis of the 18 structural features for model fitting.
+
+    The columns are the eigenvectors of the features' covariance (float32 values, one
+    aggregation pass of 18 means and 171 covariances), so the features expressed in this
+    basis are uncorrelated.  Directions whose variance is below ``rel_floor`` times the
+    largest are constant combinations (two identical features, say); they are left out,
+    since the intercept absorbs them and their optimal weight is zero.
+
+    Returned as ``basis[j][i]``: the weight of original feature ``j`` in direction ``i``.
+    Because the basis is orthonormal, the L2 penalty, the optimum and every prediction
+    are the same as in the original features; only the optimizer's conditioning changes.
+    """
+    import numpy as np
+
+    k = len(FEATURES)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    row = feats.agg(
+        *[F.covar_pop(as_float32(FEATURES[i]), as_float32(FEATURES[j])).alias(f"c{i}_{j}") for i, j in pairs]
+    ).first()
+    cov = np.zeros((k, k))
+    for i, j in pairs:
+        v = row[f"c{i}_{j}"]
+        cov[i, j] = cov[j, i] = 0.0 if v is None else float(v)
+    lam, vecs = np.linalg.eigh(cov)
+    top = max(float(lam.max()), 0.0)
+    keep = [i for i in range(k) if top > 0 and lam[i] > rel_floor * top]
+    return [[float(vecs[j, i]) for i in keep] for j in range(k)]
+
+
+def _rotated_entries(basis: list[list[float]]):
+    """``(index, value)`` entries of the structural features in ``basis``."""
+    out = []
+    for i in range(len(basis[0]) if basis else 0):
+        terms = [F.lit(basis[j][i]) * as_float32(f) for j, f in enumerate(FEATURES) if basis[j][i] != 0.0]
+        value = terms[0]
+        for t in terms[1:]:
+            value = value + t
+        out.append(F.struct(F.lit(i).alias("feature_index"), value.alias("value")))
+    return out
+
+
+def original_coefficients(coefficients, basis: list[list[float]] | None) -> list[float]:
+    """Coefficients of a model fitted in ``basis``, expressed per original feature."""
+    coef = [float(c) for c in coefficients]
+    if basis is None:
+        return coef
+    kept = len(basis[0]) if basis else 0
+    structural = [sum(basis[j][i] * coef[i] for i in range(kept)) for j in range(len(FEATURES))]
+    return structural + coef[OFFSET:]
+
+
 def sparse_vector_rows(feats: DataFrame, weights: DataFrame, width: int, key: str = "email_id",
-                       carry=("label",)) -> DataFrame:
+                       carry=("label",), basis: list[list[float]] | None = None) -> DataFrame:
     """One row per email of ``feats`` with all its entries as a sparse-vector struct.
 
     The struct has the storage layout of MLlib's vector type, so a Parquet table of it
-    reads back as vectors (see ``read_vectors``).  Structural entries come from the
+    reads back as vectors (see ``read_vectors``).  With ``basis`` (see
+    ``structural_basis``) the structural entries are given in that basis, at indices
+    ``0 .. len(basis[0]) - 1``.  Structural entries come from the
     email's own row; TF-IDF entries are gathered per email from ``weights``, which is
     already partitioned by email, so only the feature rows move for the join.  A group
     is one email's terms, bounded by its text.  Emails without entries get a zero vector.
@@ -65,9 +119,12 @@ def sparse_vector_rows(feats: DataFrame, weights: DataFrame, width: int, key: st
                                     F.col("weight").alias("value")))
         ).alias("_t")
     )
+    entries = (
+        _rotated_entries(basis) if basis is not None
+        else [F.struct(F.lit(i).alias("feature_index"), as_float32(f).alias("value")) for i, f in enumerate(FEATURES)]
+    )
     structural = F.filter(
-        F.array(*[F.struct(F.lit(i).alias("feature_index"), as_float32(f).alias("value"))
-                  for i, f in enumerate(FEATURES)]),
+        F.array(*entries).cast(f"array<{entry}>"),
         lambda x: x["value"] != 0,
     )
     joined = feats.select(key, *carry, structural.alias("_s")).join(tfidf, key, "left")

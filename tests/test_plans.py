@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
+from inboxlens.operators import assemble as AS
 from inboxlens.plans import features as PF
 from inboxlens.plans import model as PM
 from inboxlens.plans import tfidf as PT
@@ -36,17 +37,19 @@ def test_vocabulary_join_is_broadcast(spark, sf001):
 
 def test_top_feature_contributions_brute_force(spark, sf0001):
     got = PM.top_feature_contributions(spark, sf0001).collect()
-    path, vocab_path, model = PM._fitted(spark, sf0001)
-    coef = model.coefficients.toArray()
+    b = PM.fitted_baseline(spark, sf0001)
+    coef = np.array(b.coefficients())
     means = np.zeros(len(coef))
-    for r in spark.read.parquet(f"{path}/feature_means").collect():
+    for r in spark.read.parquet(f"{b.path}/feature_means").collect():
         means[r.feature_index] = r.mean
-    md = PM.model_data(spark, sf0001, vocab_path=vocab_path)
+    fb = PT.build_features(spark, sf0001, vocab_path=b.vocab_path)
+    original = AS.sparse_vector_rows(fb.survivors, fb.weights, fb.width)
     by_email = {}
     for r in got:
         by_email.setdefault(r.email_id, []).append((r.rank, r.feature_index, r.contribution))
-    for r in md.vectors.collect():
-        x = r.features.toArray()
+    for r in original.collect():
+        x = np.zeros(len(coef))
+        x[r.features.indices] = r.features["values"]
         contrib = coef * (x - means)
         order = sorted(range(len(coef)), key=lambda j: (-abs(contrib[j]), j))[:5]
         want = [(k + 1, j) for k, j in enumerate(order)]
