@@ -51,27 +51,30 @@ VECTOR_STRUCT = "struct<type:tinyint,size:int,indices:array<int>,values:array<do
 def structural_basis(feats: DataFrame, rel_floor: float = 1e-12) -> list[list[float]]:
     """An orthonormal basis of the 18 structural features for model fitting.
 
-    The columns are the eigenvectors of the features' covariance (float32 values, one
-    aggregation pass of 18 means and 171 covariances), so the features expressed in this
-    basis are uncorrelated.  Directions whose variance is below ``rel_floor`` times the
-    largest are constant combinations (two identical features, say); they are left out,
-    since the intercept absorbs them and their optimal weight is zero.
+    The columns are the eigenvectors of the features' covariance (float32 values), so the
+    features expressed in this basis are uncorrelated.  The covariance comes from two
+    passes of MLlib's vector statistics (variances, then correlations), each an
+    aggregation of 18-wide vectors with partial results per task.  Directions whose
+    variance is below ``rel_floor`` times the largest are constant combinations (two
+    identical features, say); they are left out, since the intercept absorbs them and
+    their optimal weight is zero.
 
     Returned as ``basis[j][i]``: the weight of original feature ``j`` in direction ``i``.
     Because the basis is orthonormal, the L2 penalty, the optimum and every prediction
     are the same as in the original features; only the optimizer's conditioning changes.
     """
     import numpy as np
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Correlation, Summarizer
 
     k = len(FEATURES)
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    row = feats.agg(
-        *[F.covar_pop(as_float32(FEATURES[i]), as_float32(FEATURES[j])).alias(f"c{i}_{j}") for i, j in pairs]
-    ).first()
-    cov = np.zeros((k, k))
-    for i, j in pairs:
-        v = row[f"c{i}_{j}"]
-        cov[i, j] = cov[j, i] = 0.0 if v is None else float(v)
+    v = feats.select(array_to_vector(F.array(*[as_float32(f) for f in FEATURES])).alias("v"))
+    stats = v.select(Summarizer.metrics("count", "variance").summary(F.col("v")).alias("s")).first()["s"]
+    if stats["count"] < 2:
+        return [[1.0 if i == j else 0.0 for i in range(k)] for j in range(k)]
+    std = np.sqrt(np.clip(np.nan_to_num(stats["variance"].toArray()), 0.0, None))
+    corr = np.nan_to_num(Correlation.corr(v, "v").first()[0].toArray())
+    cov = corr * np.outer(std, std)
     lam, vecs = np.linalg.eigh(cov)
     top = max(float(lam.max()), 0.0)
     keep = [i for i in range(k) if top > 0 and lam[i] > rel_floor * top]

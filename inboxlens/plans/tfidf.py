@@ -96,16 +96,32 @@ def _vocabulary_key(spark: SparkSession, data_dir: str, settings: TF.TfidfSettin
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:24]
 
 
-def saved_vocabulary_path(spark: SparkSession, data_dir: str, settings: TF.TfidfSettings | None = None) -> str:
-    """Where the vocabulary fitted on this corpus is kept; fitted and saved on first use."""
+def saved_vocabulary(spark: SparkSession, data_dir: str,
+                     settings: TF.TfidfSettings | None = None) -> tuple[str, FeatureBuild | None]:
+    """Where the vocabulary fitted on this corpus is kept; fitted and saved on first use.
+
+    When this call fitted and published it, the feature build it came from is returned
+    too, so the caller can go on without cleaning the corpus a second time.
+    """
     settings = settings or TF.TfidfSettings()
     target = model_registry_path(spark, data_dir, "tfidf", settings=settings)
-    if not MD.has_vocabulary(spark, target):
-        staging = new_run_path(spark, "tfidf_fit")
-        fb = build_features(spark, data_dir, staging, settings)
-        MD.save_vocabulary(fb.vocab, fb.settings, f"{staging}/model")
-        publish(spark, f"{staging}/model", target)
-    return target
+    if MD.has_vocabulary(spark, target):
+        return target, None
+    staging = new_run_path(spark, "tfidf_fit")
+    fb = build_features(spark, data_dir, staging, settings)
+    MD.save_vocabulary(fb.vocab, fb.settings, f"{staging}/model")
+    return target, (fb if publish(spark, f"{staging}/model", target) else None)
+
+
+def saved_vocabulary_path(spark: SparkSession, data_dir: str, settings: TF.TfidfSettings | None = None) -> str:
+    """Where the vocabulary fitted on this corpus is kept; fitted and saved on first use."""
+    return saved_vocabulary(spark, data_dir, settings)[0]
+
+
+def features_with_saved_vocabulary(spark: SparkSession, data_dir: str, out: str | None = None) -> FeatureBuild:
+    """The corpus's features under its kept vocabulary (fitting it on first use)."""
+    vocab_path, fb = saved_vocabulary(spark, data_dir)
+    return fb or build_features(spark, data_dir, out or new_run_path(spark, "features"), vocab_path=vocab_path)
 
 
 def email_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
