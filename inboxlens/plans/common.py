@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inboxlens.functions.structural import FEATURES, feature_columns
 from inboxlens.operators import cleaning as CL
-from inboxlens.sources.tables import read_table
+from inboxlens.sources.tables import read_table, spread_rows
 
 CORPUS = "mail_corpus"
 REQUIRED_COLUMNS = ("sender", "receiver", "date", "subject", "body", "label", "urls")
@@ -22,7 +22,7 @@ def cleaned(corpus_df: DataFrame, with_features: bool = False, extra=()) -> Data
     Features are computed before de-duplication, on the same raw subject and body the
     survivor keeps, so the de-duplication shuffle carries 18 numbers instead of texts.
     """
-    df = CL.cleaned_corpus(corpus_df, extra=extra)
+    df = CL.cleaned_corpus(spread_rows(corpus_df, CL.ORDER_KEY), extra=extra)
     if with_features:
         df = df.select("*", *feature_columns("subject", "body_raw"))
     return df

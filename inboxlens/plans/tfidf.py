@@ -24,7 +24,7 @@ from inboxlens.sources.storage import (
     publish,
     work_path,
 )
-from inboxlens.sources.tables import read_table, table_path
+from inboxlens.sources.tables import read_table, spread_rows, table_path
 
 STOP_WORDS = "stop_words"
 
@@ -173,8 +173,8 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incoming_consented(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each consented arrival once (repeated deliveries are identical copies)."""
-    inc = read_table(spark, data_dir, "incoming_mail")
-    return inc.where(F.col("consent")).dropDuplicates(["arrival_id"])
+    inc = spread_rows(read_table(spark, data_dir, "incoming_mail").where(F.col("consent")), "arrival_id")
+    return inc.dropDuplicates(["arrival_id"])
 
 
 def transform_with_saved(docs: DataFrame, model_path: str, key: str) -> DataFrame:
