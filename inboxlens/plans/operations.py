@@ -10,7 +10,7 @@ from inboxlens.sources.tables import read_table
 _DEDUP = "(SELECT DISTINCT * FROM score_log)"
 
 SCORE_LOG_ROLLUP_SQL = f"""
-SELECT CAST(logged_at AS DATE) AS day, model_version, count(*) AS requests,
+SELECT CAST(timezone('UTC', logged_at) AS DATE) AS day, model_version, count(*) AS requests,
        count(*) FILTER (WHERE status_code <> 200) AS errors,
        count(*) FILTER (WHERE predicted_label = 1) AS positives,
        CAST(count(*) FILTER (WHERE predicted_label = 1) AS DOUBLE)
@@ -25,16 +25,17 @@ WITH r AS (
          CAST(count(*) FILTER (WHERE status_code <> 200) AS DOUBLE) / count(*) AS error_rate,
          CAST(count(*) FILTER (WHERE predicted_label = 1) AS DOUBLE)
            / NULLIF(count(predicted_label), 0) AS positive_rate,
-         avg(probability) AS mean_probability, min(logged_at) AS first_seen, max(logged_at) AS last_seen
+         avg(probability) AS mean_probability, timezone('UTC', min(logged_at)) AS first_seen,
+         timezone('UTC', max(logged_at)) AS last_seen
   FROM {_DEDUP} GROUP BY 1)
-SELECT v.model_version, v.released_at, v.threshold, coalesce(r.requests, 0) AS requests,
+SELECT v.model_version, timezone('UTC', v.released_at) AS released_at, v.threshold, coalesce(r.requests, 0) AS requests,
        r.error_rate, r.positive_rate, r.mean_probability, r.first_seen, r.last_seen
 FROM model_versions v LEFT JOIN r USING (model_version)
 """
 
 SCORE_DRIFT_DAILY_SQL = f"""
 WITH d AS (
-  SELECT CAST(logged_at AS DATE) AS day, model_version, count(*) AS requests,
+  SELECT CAST(timezone('UTC', logged_at) AS DATE) AS day, model_version, count(*) AS requests,
          sum(probability) AS psum,
          CAST(count(*) FILTER (WHERE predicted_label = 1) AS DOUBLE)
            / NULLIF(count(predicted_label), 0) AS positive_rate
