@@ -1,4 +1,4 @@
-"""Corpus analytics: senders, segments, length quantiles and the most repeated texts."""
+"""Corpus analytics: senders, segments, length quantiles, repeated texts and templates."""
 
 from __future__ import annotations
 
@@ -86,3 +86,66 @@ def top_duplicate_texts(spark: SparkSession, data_dir: str, top: int = 20) -> Da
     return best.select(
         F.row_number().over(w).cast("int").alias("rank"), "first_email_id", "copies", "senders", "phishing"
     )
+
+
+def template_text(clean_text) -> F.Column:
+    """A cleaned text with every digit run replaced by ``0``.
+
+    Cleaning already turns links and addresses into placeholder tokens, so two emails
+    cut from one template that differ only in links, amounts, dates or reference
+    numbers get the same template text.
+    """
+    c = F.col(clean_text) if isinstance(clean_text, str) else clean_text
+    return F.regexp_replace(c, "[0-9]+", "0")
+
+
+def duplicate_templates(spark: SparkSession, data_dir: str, min_texts: int = 2, sample_chars: int = 160) -> DataFrame:
+    """Near-duplicate clusters: cleaned texts that share a template (``template_text``)
+    but are not identical, which exact keep-first de-duplication leaves as separate
+    training rows.
+
+    One row per template with at least ``min_texts`` distinct cleaned texts: a SHA-256
+    key of the template, its emails, distinct texts, distinct sender addresses, label
+    mix, first email id and the start of the template.  All clusters are reported.
+
+    The first aggregation runs over two grouping sets, (template, text) and (template,
+    sender), so one shuffle with partial aggregation yields both distinct counts; the
+    second groups those rows by template.  Rows are keyed by hashes, so no full text is
+    shuffled, and a template held by a third of the corpus collapses to a few rows per
+    map task before either shuffle.
+    """
+    rows = cleaned(corpus(spark, data_dir), extra=("sender",)).select(
+        "email_id", "label",
+        F.sha2(template_text("clean_text"), 256).alias("template_key"),
+        F.sha2(F.col("clean_text"), 256).alias("text_key"),
+        F.substring(template_text("clean_text"), 1, sample_chars).alias("sample"),
+        SD.sender_address("sender").alias("addr"),
+    )
+    first = F.min_by(F.struct("email_id", "sample"), "email_id")
+    level1 = rows.groupingSets(
+        [["template_key", "text_key"], ["template_key", "addr"]], "template_key", "text_key", "addr"
+    ).agg(
+        F.grouping_id().alias("gid"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("label") == 1).alias("ph"),
+        F.count_if(F.col("label") == 0).alias("lg"),
+        F.count_if(F.col("label").isNull()).alias("un"),
+        first.alias("first"),
+    )
+    by_text = F.col("text_key").isNotNull() & (F.col("gid") == 1)
+    by_sender = F.col("gid") == 2
+    clusters = level1.groupBy("template_key").agg(
+        F.sum(F.when(by_text, F.col("n"))).cast("long").alias("emails"),
+        F.count_if(by_text).cast("long").alias("distinct_texts"),
+        F.count_if(by_sender & F.col("addr").isNotNull()).cast("long").alias("senders"),
+        F.sum(F.when(by_text, F.col("ph"))).cast("long").alias("phishing"),
+        F.sum(F.when(by_text, F.col("lg"))).cast("long").alias("legitimate"),
+        F.sum(F.when(by_text, F.col("un"))).cast("long").alias("unlabeled"),
+        F.min("first").alias("first"),
+    )
+    return clusters.where(
+        (F.col("distinct_texts") >= min_texts) & (F.length("first.sample") > 0)
+    ).select(
+        "template_key", "emails", "distinct_texts", "senders", "phishing", "legitimate", "unlabeled",
+        F.col("first.email_id").alias("first_email_id"), F.col("first.sample").alias("sample"),
+    )

@@ -78,3 +78,27 @@ def test_top_duplicate_texts_brute_force(spark, sf001):
     stats.sort(key=lambda t: (-t[0], t[3]))
     want = [(i + 1, s[3], s[0], s[1], s[2]) for i, s in enumerate(stats[:20])]
     assert [(r["rank"], r.first_email_id, r.copies, r.senders, r.phishing) for r in got] == want
+
+
+def test_duplicate_templates_brute_force(spark, odd):
+    import hashlib
+    import re
+
+    from inboxlens.operators.senders import sender_address
+    from inboxlens.plans.common import cleaned, corpus
+
+    got = {r.template_key: r for r in PC.duplicate_templates(spark, odd).collect()}
+    rows = cleaned(corpus(spark, odd), extra=("sender",)).select(
+        "email_id", "label", "clean_text", sender_address("sender").alias("a")).toPandas()
+    rows = rows[rows.clean_text.str.len() > 0]
+    rows["t"] = rows.clean_text.map(lambda s: re.sub("[0-9]+", "0", s))
+    want = {}
+    for t, g in rows.groupby("t"):
+        if g.clean_text.nunique() < 2:
+            continue
+        key = hashlib.sha256(t.encode()).hexdigest()
+        want[key] = (len(g), g.clean_text.nunique(), g.a.dropna().nunique(), int((g.label == 1).sum()),
+                     int((g.label == 0).sum()), int(g.label.isna().sum()), int(g.email_id.min()), t[:160])
+    assert want, "the odd tables hold template copies"
+    assert {k: (r.emails, r.distinct_texts, r.senders, r.phishing, r.legitimate, r.unlabeled,
+                r.first_email_id, r.sample) for k, r in got.items()} == want
