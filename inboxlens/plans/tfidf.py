@@ -56,6 +56,16 @@ class FeatureBuild:
             self._vsize = self.vocab.count()
         return self._vsize
 
+    def stored_weights(self) -> DataFrame:
+        """``weights`` written once under ``out`` and read back.
+
+        Jobs that use the weights several times (training vectors, feature means,
+        contributions) then tokenize the texts once instead of once per use.
+        """
+        if not hasattr(self, "_stored_weights"):
+            self._stored_weights = materialize(self.weights, f"{self.out}/weights")
+        return self._stored_weights
+
 
 def build_features(spark: SparkSession, data_dir: str, out: str | None = None,
                    settings: TF.TfidfSettings | None = None, vocab_path: str | None = None) -> FeatureBuild:
