@@ -90,3 +90,19 @@ def test_label_conflicts_brute_force(spark, sf001):
         if p and l:
             want.append((int(g.email_id.min()), len(g), p, l))
     assert got == sorted(want)
+
+
+def test_duplicate_counts_are_exact_on_awkward_rows(spark):
+    from inboxlens.operators import quality as Q
+
+    rows = [
+        ("a", "bc", 1), ("ab", "c", 1), ("a", "bc", 1),  # shifted boundaries stay apart
+        (None, "x", 0), ("", "x", 0), (None, "x", 0),    # null differs from ''
+        ("n", None, None), ("n", None, None), ("v1:n", None, None),
+    ]
+    df = spark.createDataFrame(rows, "s string, t string, label int")
+    got = Q.duplicate_counts(df, {"all": ["s", "t", "label"], "t": ["t"], "s": ["s"]}).first()
+    want = {k: len(rows) - len({tuple(r[i] for i in idx) for r in rows})
+            for k, idx in {"all": (0, 1, 2), "t": (1,), "s": (0,)}.items()}
+    assert got.asDict() == want
+    assert Q.duplicate_count(df, ["s", "t", "label"]).first()[0] == want["all"]
