@@ -53,15 +53,26 @@ def non_empty(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(F.length("clean_text") > 0)
 
 
-def _text_groups(cleaned: DataFrame, *aggs) -> DataFrame:
-    """Groups every row by clean_text and keeps the non-empty texts.
+def text_key(c="clean_text"):
+    """A 32-byte SHA-256 digest of a (non-null) text.
+
+    Grouping by it equals grouping by the text, up to a SHA-256 collision, and shuffles
+    32 bytes per row instead of the text; jobs that report counts rather than texts
+    group by it.
+    """
+    return F.unhex(F.sha2(F.col(c) if isinstance(c, str) else c, 256))
+
+
+def _text_groups(cleaned: DataFrame, *aggs, by_digest: bool = False) -> DataFrame:
+    """Groups every row by clean_text (or its digest) and keeps the non-empty texts.
 
     The emptiness test is made on an aggregate of the group rather than on the row, so
     the optimizer cannot push it below the cleaning projection, which would evaluate the
     cleaning chain (and its Python step) a second time for the filter.
     """
+    key = text_key().alias("_text_key") if by_digest else F.col("clean_text")
     return (
-        cleaned.groupBy("clean_text")
+        cleaned.groupBy(key)
         .agg(*aggs, F.max(F.length("clean_text")).alias("_len"))
         .where(F.col("_len") > 0)
         .drop("_len")
@@ -77,6 +88,7 @@ def keep_first_summary(cleaned: DataFrame) -> DataFrame:
         F.min_by("label", ORDER_KEY).alias("label"),
         F.count(F.lit(1)).alias("copies"),
         F.coalesce(F.min("label") != F.max("label"), F.lit(False)).alias("labels_differ"),
+        by_digest=True,
     ).select(ORDER_KEY, "label", "copies", "labels_differ")
 
 
@@ -100,9 +112,10 @@ def text_groups(cleaned: DataFrame, columns=("label",)) -> DataFrame:
     )
 
 
-def funnel_from_groups(groups: DataFrame) -> DataFrame:
-    """The cleaning funnel from per-text groups (``copies`` and the first ``label``)."""
-    is_empty = F.length("clean_text") == 0
+def funnel_from_groups(groups: DataFrame, is_empty=None) -> DataFrame:
+    """The cleaning funnel from per-text groups (``copies`` and the first ``label``);
+    ``is_empty`` tells the empty text's group (by default: ``clean_text`` is '')."""
+    is_empty = F.length("clean_text") == 0 if is_empty is None else is_empty
     return groups.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("input_rows"),
         F.coalesce(F.sum(F.when(is_empty, F.col("copies"))), F.lit(0)).cast("long").alias("dropped_empty"),
@@ -116,13 +129,15 @@ def cleaning_funnel(cleaned: DataFrame) -> DataFrame:
     """One row: input, dropped-empty, dropped-duplicate and final counts, and the
     survivors' phishing share in percent to 1 decimal.  Empties go before duplicates.
 
-    One grouping by clean_text (the empty text is one group) feeds one global aggregate.
+    One grouping by the text's digest (the empty text is one group) feeds one global
+    aggregate.
     """
-    groups = cleaned.groupBy("clean_text").agg(
+    groups = cleaned.groupBy(text_key().alias("_text_key")).agg(
         F.count(F.lit(1)).alias("copies"),
         F.min_by("label", ORDER_KEY).alias("label"),
+        F.max(F.length("clean_text")).alias("_len"),
     )
-    return funnel_from_groups(groups)
+    return funnel_from_groups(groups, F.col("_len") == 0)
 
 
 def token_counts(survivors: DataFrame) -> DataFrame:

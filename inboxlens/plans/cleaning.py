@@ -98,7 +98,7 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     Per non-empty clean text with both a phishing and a legitimate copy: the first
     email, the number of copies and the count of each label.
     """
-    groups = cleaned(corpus(spark, data_dir)).groupBy("clean_text").agg(
+    groups = cleaned(corpus(spark, data_dir)).groupBy(CL.text_key().alias("_text_key")).agg(
         F.min("email_id").alias("first_email_id"),
         F.count(F.lit(1)).alias("copies"),
         F.count_if(F.col("label") == 1).cast("long").alias("phishing"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from inboxlens.operators import quality as Q
 from inboxlens.operators import senders as SD
+from inboxlens.operators.cleaning import text_key
 from inboxlens.plans.common import cleaned, corpus
 from inboxlens.sources.tables import read_table
 
@@ -56,19 +57,20 @@ def top_duplicate_texts(spark: SparkSession, data_dir: str, top: int = 20) -> Da
     the first email id; ranked by copies, ties by first email id.
 
     Exact distinct senders come from a first grouping by (text, sender address) and a
-    second by text, both with partial aggregation before their shuffles.
+    second by text, both with partial aggregation before their shuffles; texts are keyed
+    by their SHA-256 digest, so no text is shuffled.
     """
     rows = cleaned(corpus(spark, data_dir), extra=("sender",)).select(
-        "email_id", "label", "clean_text", SD.sender_address("sender").alias("addr")
+        "email_id", "label", "clean_text", text_key().alias("text_key"), SD.sender_address("sender").alias("addr")
     )
-    pairs = rows.groupBy("clean_text", "addr").agg(
+    pairs = rows.groupBy("text_key", "addr").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("label") == 1).alias("ph"),
         F.min("email_id").alias("first"),
         F.max(F.length("clean_text")).alias("len"),
     )
     texts = (
-        pairs.groupBy("clean_text")
+        pairs.groupBy("text_key")
         .agg(
             F.sum("n").cast("long").alias("copies"),
             F.count("addr").cast("long").alias("senders"),

@@ -106,3 +106,26 @@ def test_duplicate_counts_are_exact_on_awkward_rows(spark):
             for k, idx in {"all": (0, 1, 2), "t": (1,), "s": (0,)}.items()}
     assert got.asDict() == want
     assert Q.duplicate_count(df, ["s", "t", "label"]).first()[0] == want["all"]
+
+
+def test_funnel_and_keep_first_summary_brute_force(spark, odd):
+    from inboxlens.plans import cleaning
+    from inboxlens.plans.common import cleaned, corpus
+
+    rows = cleaned(corpus(spark, odd)).select("email_id", "label", "clean_text").toPandas()
+    rows = rows.sort_values("email_id")
+    empty = rows.clean_text.str.len() == 0
+    kept = rows[~empty]
+    firsts = kept.groupby("clean_text", sort=False).first()
+    funnel = cleaning.cleaning_funnel(spark, odd).first()
+    assert funnel.input_rows == len(rows)
+    assert funnel.dropped_empty == int(empty.sum())
+    assert funnel.dropped_duplicate == len(kept) - len(firsts)
+    assert funnel.final_rows == len(firsts)
+    want = {}
+    for text, g in kept.groupby("clean_text"):
+        labels = set(g.label.dropna().astype(int))
+        first = g.iloc[0]
+        want[int(first.email_id)] = (None if first.label != first.label else int(first.label), len(g), len(labels) > 1)
+    got = {r.email_id: (r.label, r.copies, r.labels_differ) for r in cleaning.dedup_keep_first(spark, odd).collect()}
+    assert got == want
