@@ -57,3 +57,15 @@ def test_top_feature_contributions_brute_force(spark, sf0001):
         assert [(k, j) for k, j, _ in have] == want
         for (_, j, c) in have:
             assert c == pytest.approx(contrib[j], rel=1e-9, abs=1e-12)
+
+
+def test_spread_rows_only_spreads_scans_with_few_splits(spark):
+    from inboxlens.sources.tables import spread_rows
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 1000, numPartitions=1)
+    spread = spread_rows(narrow, "id")
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+    wide = spark.range(0, 1000, numPartitions=cores)
+    assert spread_rows(wide, "id") is wide
