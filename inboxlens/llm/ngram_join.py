@@ -1,17 +1,18 @@
 """Exact self-join of documents on the Jaccard similarity of their word shingles.
 
-Two documents can only reach the similarity if they share a token among the first few of
+Two documents can only reach the similarity if they share some tokens among the first of
 each, whichever fixed order the tokens are put in.  The join uses several orders at once:
 
 1. One pass over the texts gives each document its set's size and identity, and finds the
    tokens that many documents share.  Every order puts those last, so a passage found
    everywhere does not bring unrelated documents together.
-2. A second pass sends only the first tokens under one order; documents with a token that
-   no other set has there are done.
+2. A second pass sends only the first tokens under one order; documents that share too few
+   of them with any other set are done.
 3. The rest are linked in two rounds.  First each set is compared with one partner per
-   order, that with the same first token.  Then only sets in different components that
-   share first tokens under *every* order are compared.  A large group of near copies thus
-   costs one comparison a member instead of one a pair.
+   order, that with the same first token.  Then each order in turn narrows down the sets
+   that share enough first tokens with another component, and the pairs that pass under
+   *every* order are compared.  A large group of near copies thus costs one comparison a
+   member instead of one a pair.
 
 Tokens are 64-bit hashes; a wrong link needs hundreds of colliding shingles at once.
 """
@@ -33,6 +34,9 @@ from inboxlens.sources.storage import materialize, new_run_path
 # Tokens handled at once when those that repeat within a batch of documents are counted.
 TOKENS_AT_ONCE = 4_000_000
 ORDERS = 3
+# One part in so many of a set must lie among the first tokens that it shares: fewer when all
+# sets are sent, more when only those that passed are.
+COARSE, FINE = 16, 4
 
 
 def _identity(tokens: np.ndarray) -> int:
@@ -72,24 +76,34 @@ def _profiles(shingle_words: int):
     return run
 
 
-def first_tokens(tokens: np.ndarray, common: np.ndarray, order: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def least_shared(n: int, part: int) -> int:
+    """How many first tokens two sets share at least, if the smaller one has ``n`` tokens."""
+    return max(1, n // part)
+
+
+def first_tokens(tokens: np.ndarray, common: np.ndarray, order: int, percent: int, part: int) -> tuple[np.ndarray, np.ndarray]:
     """The tokens a set must be found by under one order, and which of them are common.
 
     ``common`` is the sorted list of tokens that the order puts last.  A set of n tokens that
-    reaches the similarity with another shares at least ``ceil(n * percent / 100)`` with it,
-    so at least one lies among its first ``n - that + 1``.
+    reaches the similarity with another has at most ``n - ceil(n * percent / 100)`` tokens that
+    the other lacks.  So among this many first tokens and ``least_shared(n, part)`` more, both sets
+    have the first ones that they share.
     """
-    count = len(tokens) - -(-len(tokens) * percent // 100) + 1
-    last = np.zeros(len(tokens), bool)
+    n = len(tokens)
+    count = n - -(-n * percent // 100) + least_shared(n, part)
+    last = np.zeros(n, bool)
     if len(common):
         last = common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] == tokens
     rank = (mix(tokens, order + 1) >> np.uint64(1)) | (last.astype(np.uint64) << np.uint64(63))
-    chosen = np.argpartition(rank, count - 1)[:count] if count < len(tokens) else np.arange(len(tokens))
+    chosen = np.argpartition(rank, count - 1)[:count] if count < n else np.arange(n)
     return tokens[chosen], last[chosen]
 
 
 def _postings(shingle_words: int, percent: int, common):
-    """Per set its first rare tokens under order 0; copies within a batch are sent once."""
+    """Per set its first rare tokens under order 0, and how many of them another set must share.
+
+    Copies within a batch are sent once.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -98,9 +112,10 @@ def _postings(shingle_words: int, percent: int, common):
                 tokens = shingle_set(text, shingle_words)
                 key = _identity(tokens)
                 if len(tokens) and key not in rows:
-                    chosen, last = first_tokens(tokens, common.value, 0, percent)
-                    rows[key] = (key, chosen[~last].view(np.int64), bool(last.any()))
-            yield pd.DataFrame(list(rows.values()), columns=["set_id", "tokens", "common"])
+                    chosen, last = first_tokens(tokens, common.value, 0, percent, COARSE)
+                    needed = least_shared(-(-len(tokens) * percent // 100), COARSE)
+                    rows[key] = (key, needed, len(chosen), int(last.sum()), chosen[~last].view(np.int64))
+            yield pd.DataFrame(list(rows.values()), columns=["set_id", "needed", "sent", "common", "tokens"])
 
     return run
 
@@ -111,9 +126,9 @@ def _sets(shingle_words: int):
             rows = []
             for key, text in zip(batch["set_id"], batch["text"]):
                 tokens = shingle_set(text, shingle_words)
-                if _identity(tokens) == key:
-                    rows.append((key, len(tokens), tokens.tobytes()))
-            yield pd.DataFrame(rows, columns=["set_id", "n", "tokens"])
+                same = _identity(tokens) == key  # another text may carry the same doc_id
+                rows.append((len(tokens), tokens.tobytes() if same else None))
+            yield batch[["set_id", "typical"]].join(pd.DataFrame(rows, columns=["n", "tokens"], index=batch.index)).dropna()
 
     return run
 
@@ -122,22 +137,18 @@ def _lowest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The first token of each set under each order, common tokens included."""
     for batch in batches:
         rows = []
-        for key, raw in zip(batch["set_id"], batch["tokens"]):
+        for key, typical, raw in zip(batch["set_id"], batch["typical"], batch["tokens"]):
             tokens = np.frombuffer(raw, np.uint64)
             for order in range(ORDERS + 1):
-                rows.append((key, order, int(tokens[np.argmin(mix(tokens, order + 1))].astype(np.int64))))
-        yield pd.DataFrame(rows, columns=["set_id", "ordering", "token"])
+                rows.append((key, typical, order, int(tokens[np.argmin(mix(tokens, order + 1))].astype(np.int64))))
+        yield pd.DataFrame(rows, columns=["set_id", "typical", "ordering", "token"])
 
 
-def _all_orders(percent: int, common):
+def _first_of(order: int, percent: int, common):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for key, n, raw in zip(batch["set_id"], batch["n"], batch["tokens"]):
-                tokens = np.frombuffer(raw, np.uint64)
-                for order in range(ORDERS):
-                    rows.append((key, n, order, first_tokens(tokens, common.value, order, percent)[0].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["set_id", "n", "ordering", "tokens"])
+            found = [first_tokens(np.frombuffer(raw, np.uint64), common.value, order, percent, FINE)[0].view(np.int64) for raw in batch["tokens"]]
+            yield batch[["set_id", "n", "g"]].assign(tokens=found)
 
     return run
 
@@ -195,51 +206,59 @@ def ngram_jaccard_join(
     common = spark.sparkContext.broadcast(np.sort(common_tokens.to_numpy(np.int64).view(np.uint64)))
 
     postings = keyed.mapInPandas(
-        _postings(shingle_words, percent, common), "set_id long, tokens array<long>, common boolean"
+        _postings(shingle_words, percent, common), "set_id long, needed int, sent int, common int, tokens array<long>"
     )
     same_token = Window.partitionBy("token")
     shared = (
-        postings.select("set_id", "common", F.explode_outer("tokens").alias("token"))
-        # Sets found by a common token go on in any case; their rows need not meet.
-        .withColumn("token", F.coalesce("token", F.xxhash64("set_id")))
+        postings.select("set_id", "needed", "sent", "common", F.explode_outer("tokens").alias("token"))
+        .withColumn("token", F.coalesce("token", F.xxhash64("set_id")))  # a set of common tokens meets nobody here
         .withColumn("low", F.min("set_id").over(same_token)).withColumn("high", F.max("set_id").over(same_token))
-        .where("common or low <> high").select("set_id").distinct()
+        .where("common >= needed or low <> high")
+        .groupBy("set_id", "needed", "sent", "common").agg((F.count_if(F.col("low") != F.col("high")) + F.col("common")).alias("found"))
+        .where("found >= needed").select("set_id", (F.col("found") / F.col("sent")).alias("typical"))
     )
     classes = rows.where("n > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     wanted = materialize(shared.join(classes, "set_id"), f"{folder}/wanted")
     sets = materialize(
-        keyed.join(wanted, "doc_id").select("set_id", "text")
-        .mapInPandas(_sets(shingle_words), "set_id long, n long, tokens binary").dropDuplicates(["set_id"]),
+        keyed.join(wanted, "doc_id").select("set_id", "typical", "text")
+        .mapInPandas(_sets(shingle_words), "set_id long, typical double, n long, tokens binary").dropDuplicates(["set_id"]),
         f"{folder}/sets",
     )
 
-    lowest = materialize(sets.mapInPandas(_lowest, "set_id long, ordering int, token long"), f"{folder}/lowest")
-    hubs = lowest.groupBy("ordering", "token").agg(F.min("set_id").alias("b"))
+    lowest = materialize(sets.mapInPandas(_lowest, "set_id long, typical double, ordering int, token long"), f"{folder}/lowest")
+    # The partner is the set with the fewest tokens of its own: the original, if others are edits of it.
+    hubs = lowest.groupBy("ordering", "token").agg(F.max(F.struct("typical", "set_id")).alias("hub")).select("ordering", "token", F.col("hub.set_id").alias("b"))
     stars = lowest.join(hubs, ["ordering", "token"]).where("set_id <> b").select(F.col("set_id").alias("a"), "b")
     links = materialize(_verified(stars.distinct(), sets, percent), f"{folder}/star-links")
     groups = connected_components(links, f"{folder}/star-groups")
 
-    found = (
-        sets.mapInPandas(_all_orders(percent, common), "set_id long, n long, ordering int, tokens array<long>")
-        .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .select("set_id", "n", "ordering", F.coalesce("component", "set_id").alias("g"), F.explode("tokens").alias("token"))
-    )
-    found = materialize(found, f"{folder}/first-tokens")
-    mixed = (
-        found.groupBy("ordering", "token").agg(F.min("g").alias("low"), F.max("g").alias("high"))
-        .where("low <> high").select("ordering", "token")
-    )
-    apart = materialize(found.join(mixed, ["ordering", "token"]), f"{folder}/apart")
-    one, two = (apart.select("ordering", "token", *(F.col(c).alias(f"{c}_{side}") for c in ("set_id", "n", "g"))) for side in "xy")
-    candidates = (
-        one.join(two, ["ordering", "token"])
-        .where("set_id_x < set_id_y and g_x <> g_y")
-        .where(f"100 * least(n_x, n_y) >= {percent} * greatest(n_x, n_y)")
-        .groupBy(F.col("set_id_x").alias("a"), F.col("set_id_y").alias("b"))
-        .agg(F.expr("bit_or(shiftleft(1, ordering))").alias("orders"))
-        .where(F.col("orders") == 2**ORDERS - 1)
-    )
-    more = _verified(candidates.select("a", "b"), sets, percent)
+    left = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("g", F.coalesce("component", "set_id"))
+    needed = F.expr(f"greatest(1, ceil(n * {percent} / 100) div {FINE})")
+    candidates = None
+    for order in range(ORDERS):
+        found = materialize(
+            left.select("set_id", "n", "g", "tokens").mapInPandas(_first_of(order, percent, common), "set_id long, n long, g long, tokens array<long>"),
+            f"{folder}/first-{order}",
+        )
+        found = found.select("set_id", "n", "g", F.explode("tokens").alias("token"))
+        mixed = found.groupBy("token").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low <> high").select("token")
+        apart = materialize(found.join(mixed, "token"), f"{folder}/apart-{order}")
+        remaining = apart.groupBy("set_id").agg(F.count("*").alias("shared"), F.min("n").alias("n")).where(F.col("shared") >= needed).select("set_id")
+        remaining = materialize(remaining, f"{folder}/remaining-{order}")
+        left = left.join(remaining, "set_id", "left_semi")
+    for order in range(ORDERS):
+        apart = spark.read.parquet(f"{folder}/apart-{order}").join(remaining, "set_id", "left_semi")
+        one, two = (apart.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("set_id", "n", "g"))) for side in "xy")
+        pairs = (
+            one.join(two, "token").where("set_id_x < set_id_y and g_x <> g_y")
+            .where(f"100 * least(n_x, n_y) >= {percent} * greatest(n_x, n_y)")
+            .groupBy(F.col("set_id_x").alias("a"), F.col("set_id_y").alias("b"))
+            .agg(F.count("*").alias("shared"), F.min(F.least("n_x", "n_y")).alias("n"))
+            .where(f"shared >= greatest(1, n div {FINE})").select("a", "b")
+        )
+        candidates = pairs if candidates is None else candidates.join(pairs, ["a", "b"], "left_semi")
+    candidates = materialize(candidates, f"{folder}/candidates")
+    more = _verified(candidates, sets, percent)
     linked = connected_components(links.union(more), f"{folder}/groups")
 
     class_groups = classes.join(linked.withColumnRenamed("node", "set_id"), "set_id", "left").select(
