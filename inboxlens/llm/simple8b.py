@@ -19,15 +19,16 @@ def encode(values: np.ndarray) -> np.ndarray:
     values = np.ascontiguousarray(values, np.uint64)
     n = len(values)
     selector = np.full(n, ESCAPE, np.uint8)
+    short = values.astype(np.uint32) if n and values.max() < 1 << 32 else values  # faster to compare
     for code, (count, width) in enumerate(PACKINGS):
         if count > n:
             break
         wide = np.zeros(n + 1, np.int32)
-        np.cumsum(values >> np.uint64(width) != 0, out=wide[1:])
-        fits = np.flatnonzero(wide[count:] == wide[: n + 1 - count])
-        if not len(fits):
-            break  # wider groups of narrower values fit nowhere either
-        selector[fits] = code
+        np.cumsum(short >= (1 << width) if width < 32 or short is values else np.zeros(n, bool), out=wide[1:])
+        fits = wide[count:] == wide[: n + 1 - count]
+        if not fits.any():
+            break  # larger groups of narrower values fit nowhere either
+        selector[: len(fits)][fits] = code
     steps = np.ones(16, np.int64)
     steps[: len(PACKINGS)] = [count for count, _ in PACKINGS]
     jump, starts, at = steps[selector].tolist(), [], 0

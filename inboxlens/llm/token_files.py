@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -25,12 +25,13 @@ from inboxlens.llm.files import new_file, open_input, open_output
 
 MAGIC = b"TOKIDS08"
 BLOCK = 1 << 16
-# Word pieces remembered by a task before it starts anew.
+# Words remembered by a task before it starts anew, and characters encoded at once.
 WORDS_KEPT = 1_000_000
+CHARACTERS = 2_000_000
 
 
 class WordEncoder:
-    """Encodes texts by a tokenizer that never joins across blanks, one distinct word once."""
+    """Encodes texts by a tokenizer of separate words, each distinct word once."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
@@ -39,14 +40,28 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        split, size = [], 0
+        for text in texts:
+            split.append(text.replace("\n", " ").split(" "))
+            size += len(text)
+            if size > CHARACTERS:
+                yield from self._encoded(split)
+                split, size = [], 0
+        yield from self._encoded(split)
+
+    def _encoded(self, split: list[list[str]]) -> Iterator[np.ndarray]:
         distinct = set(chain.from_iterable(split))
         if len(self.known) + len(distinct) > WORDS_KEPT:
             self.known = {}
-        new = [word for word in distinct if word not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+        new = distinct - self.known.keys()
+        # A full stop or comma after a letter is a token of its own: "end." is "end" and ".".
+        stems = {word: word[:-1] for word in new if word[-1:] in (".", ",") and word[-2:-1].isalpha()}
+        plain = [*((new - stems.keys()) | (set(stems.values()) - self.known.keys()) | ({".", ","} - self.known.keys()))]
+        for word, found in zip(plain, self.tokenizer.encode_batch(plain, add_special_tokens=False)):
             self.known[word] = array("I", found.ids).tobytes()
+        for word, stem in stems.items():
+            self.known[word] = self.known[stem] + self.known[word[-1]]
         for words in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
 
@@ -66,7 +81,7 @@ def _writer(folder: str, tokenizer_file: str, end_id: int):
                 encoder, name = WordEncoder(tokenizer_file), new_file(folder, ".tok")
                 out = open_output(name)
                 out.write(MAGIC)
-            for doc_id, own in zip(batch["doc_id"], encoder.encode(list(batch["text"])) if len(batch) else ()):
+            for doc_id, own in zip(batch["doc_id"], encoder.encode(batch["text"]) if len(batch) else ()):
                 ids = np.append(own, np.uint32(end_id))
                 doc_ids.append(doc_id)
                 lengths.append(len(ids))
@@ -99,8 +114,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     Uses ``doc_id`` and ``text`` of ``docs``.  Each document ends with ``end_id``; a null text
     counts as empty.  Rows without ``doc_id`` come first, rows with the same one are kept in
-    the order of their texts.  The tokenizer must drop blanks, so that words can be encoded
-    one by one.  Returns the files in order, each with the number of ids in the files before
+    the order of their texts.  The tokenizer must drop blanks and keep letters apart
+    from punctuation, so that words can be encoded one by one.  Returns the files in order, each with the number of ids in the files before
     it: one small row per file reaches the driver, and an empty table gives no files.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
