@@ -48,16 +48,47 @@ def combined_long(feats: DataFrame, weights: DataFrame, key: str = "email_id", l
 VECTOR_STRUCT = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
 
 
-def structural_basis(feats: DataFrame, rel_floor: float = 1e-12) -> list[list[float]]:
+def _eigenvectors(cov):
+    """Eigenvalues and eigenvectors of a covariance matrix by Jacobi rotations.
+
+    Each rotation is judged by the two variances it mixes, so directions of small variance
+    come out as exactly as large ones, however far apart the features' units are.
+    """
+    import numpy as np
+
+    cov, vecs = cov.copy(), np.eye(len(cov))
+    for _ in range(60):
+        turned = False
+        for p in range(len(cov)):
+            for q in range(p + 1, len(cov)):
+                if abs(cov[p, q]) <= 1e-15 * np.sqrt(abs(cov[p, p] * cov[q, q])):
+                    continue
+                turned = True
+                angle = 0.5 * np.arctan2(2 * cov[p, q], cov[q, q] - cov[p, p])
+                if abs(angle) > np.pi / 4:
+                    angle -= np.sign(angle) * np.pi / 2
+                c, s = np.cos(angle), np.sin(angle)
+                turn = np.array([[c, s], [-s, c]])
+                cov[:, [p, q]] = cov[:, [p, q]] @ turn
+                cov[[p, q], :] = turn.T @ cov[[p, q], :]
+                cov[p, q] = cov[q, p] = 0.0
+                vecs[:, [p, q]] = vecs[:, [p, q]] @ turn
+        if not turned:
+            break
+    return np.diag(cov), vecs
+
+
+def structural_basis(feats: DataFrame, dependence: float = 1e-10) -> list[list[float]]:
     """An orthonormal basis of the 18 structural features for model fitting.
 
     The columns are the eigenvectors of the features' covariance (float32 values), so the
     features expressed in this basis are uncorrelated.  The covariance comes from two
     passes of MLlib's vector statistics (variances, then correlations), each an
-    aggregation of 18-wide vectors with partial results per task.  Directions whose
-    variance is below ``rel_floor`` times the largest are constant combinations (two
-    identical features, say); they are left out, since the intercept absorbs them and
-    their optimal weight is zero.
+    aggregation of 18-wide vectors with partial results per task.  A direction
+    whose variance is below ``dependence`` times what it would be if the features were
+    uncorrelated is a constant combination (two identical features, say).  Such directions
+    are left out, since the intercept absorbs them and their optimal weight is zero.  The
+    test has no units: very long bodies do not remove the small ratios.
 
     Returned as ``basis[j][i]``: the weight of original feature ``j`` in direction ``i``.
     Because the basis is orthonormal, the L2 penalty, the optimum and every prediction
@@ -75,9 +106,9 @@ def structural_basis(feats: DataFrame, rel_floor: float = 1e-12) -> list[list[fl
     std = np.sqrt(np.clip(np.nan_to_num(stats["variance"].toArray()), 0.0, None))
     corr = np.nan_to_num(Correlation.corr(v, "v").first()[0].toArray())
     cov = corr * np.outer(std, std)
-    lam, vecs = np.linalg.eigh(cov)
-    top = max(float(lam.max()), 0.0)
-    keep = [i for i in range(k) if top > 0 and lam[i] > rel_floor * top]
+    lam, vecs = _eigenvectors(cov)
+    apart = (vecs**2 * (std**2)[:, None]).sum(0)
+    keep = [i for i in range(k) if lam[i] > dependence * apart[i]]
     return [[float(vecs[j, i]) for i in keep] for j in range(k)]
 
 

@@ -24,7 +24,7 @@ from inboxlens.sources.storage import (
     publish,
     work_path,
 )
-from inboxlens.sources.tables import read_table, spread_rows, table_path
+from inboxlens.sources.tables import read_table, table_path
 
 STOP_WORDS = "stop_words"
 
@@ -152,11 +152,14 @@ def document_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tfidf_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fits the vocabulary on the clean corpus and saves it with its settings.
+    """The vocabulary of the clean corpus, fitted and saved with its settings on first use.
 
-    Written to ``<out>/model`` (vocabulary table and settings.json); returns the table.
+    It is kept where ``tfidf_transform`` and the scoring jobs read it.  With ``out_dir`` a new
+    one is fitted and saved under ``<out_dir>/model``.
     """
-    fb = build_features(spark, data_dir, out_dir or new_run_path(spark, "tfidf_vocabulary"))
+    if out_dir is None:
+        return MD.load_vocabulary(spark, saved_vocabulary_path(spark, data_dir))[0]
+    fb = build_features(spark, data_dir, out_dir)
     MD.save_vocabulary(fb.vocab, fb.settings, f"{fb.out}/model")
     return MD.load_vocabulary(spark, f"{fb.out}/model")[0]
 
@@ -183,7 +186,7 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incoming_consented(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each consented arrival once (repeated deliveries are identical copies)."""
-    inc = spread_rows(read_table(spark, data_dir, "incoming_mail").where(F.col("consent")), "arrival_id")
+    inc = read_table(spark, data_dir, "incoming_mail").where(F.col("consent"))
     return inc.dropDuplicates(["arrival_id"])
 
 

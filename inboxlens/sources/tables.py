@@ -13,21 +13,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Lazily scans a Parquet table; filters and projections reach the scan."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def spread_rows(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partitions ``df`` by ``key`` over all cores when its scan has fewer splits.
-
-    A small table stored as one Parquet row group scans as a single task, which would
-    run the per-row text work on one core.  A large table already yields many splits
-    and is returned as it is, so no shuffle is added at scale.  When the shuffle does
-    happen it moves less than one split per core (at most cores x
-    ``spark.sql.files.maxPartitionBytes``), and it turns a few long text tasks into one
-    per core.  Hash partitioning by a key is deterministic, so a retried task sees the
-    same rows, and an explicit count keeps adaptive execution from merging the
-    partitions back.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)

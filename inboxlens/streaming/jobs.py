@@ -8,13 +8,15 @@ seen.  On a cluster, use the RocksDB state store
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.functions.structural import FEATURES, feature_columns
 from inboxlens.functions.text import combine_subject_body, strip_unicode_whitespace
 from inboxlens.operators.cleaning import with_clean_text
-from inboxlens.sources.storage import new_run_path
+from inboxlens.sources.storage import work_path
 from inboxlens.sources.tables import table_path
 from inboxlens.streaming.runner import file_stream, run_append, run_complete
 
@@ -56,16 +58,21 @@ def status_counts(stream: DataFrame) -> DataFrame:
     )
 
 
+def lasting_path(spark: SparkSession, job: str, source: str) -> str:
+    """Where a job keeps its checkpoint and results for one source, found again on restart."""
+    return work_path(spark, job, hashlib.sha256(source.encode()).hexdigest()[:24])
+
+
 def streaming_arrival_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or new_run_path(spark, "streaming_arrival_counts")
+    out = out_dir or lasting_path(spark, "streaming_arrival_counts", table_path(data_dir, "incoming_mail"))
     return run_complete(arrival_counts(file_stream(spark, table_path(data_dir, "incoming_mail"))), out)
 
 
 def streaming_featurize_incoming(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or new_run_path(spark, "streaming_featurize_incoming")
+    out = out_dir or lasting_path(spark, "streaming_featurize_incoming", table_path(data_dir, "incoming_mail"))
     return run_append(featurize_incoming(file_stream(spark, table_path(data_dir, "incoming_mail"))), out)
 
 
 def streaming_log_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out = out_dir or new_run_path(spark, "streaming_log_rollup")
+    out = out_dir or lasting_path(spark, "streaming_log_rollup", table_path(data_dir, "score_log"))
     return run_complete(status_counts(file_stream(spark, table_path(data_dir, "score_log"))), out)

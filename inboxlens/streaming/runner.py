@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from inboxlens.sources.storage import list_names, path_exists
 
 
-def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet stream over ``path``: a folder of files, or a single file (its folder is
-    watched with a filter on its name).  Files are taken in arrival order."""
+    watched with a filter on its name).  Each micro-batch takes all new files unless
+    ``max_files_per_trigger`` is set."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

@@ -59,13 +59,18 @@ def test_top_feature_contributions_brute_force(spark, sf0001):
             assert c == pytest.approx(contrib[j], rel=1e-9, abs=1e-12)
 
 
-def test_spread_rows_only_spreads_scans_with_few_splits(spark):
-    from inboxlens.sources.tables import spread_rows
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = spread_rows(narrow, "id")
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-    wide = spark.range(0, 1000, numPartitions=cores)
-    assert spread_rows(wide, "id") is wide
+def test_one_very_long_body_removes_no_feature_from_the_fit(spark):
+    rows = [(k, 0.001 * (k % 97), 5_000_000 if k == 7 else 300 + k % 11) for k in range(500)]
+    base = spark.createDataFrame(rows, "email_id long, digit_ratio double, body_char_len long")
+    feats = base.selectExpr("*", *(f"{k % 3} * digit_ratio * 0 + hash(email_id, {k}) % 5 as {f}" for k, f in enumerate(AS.FEATURES) if f not in base.columns and f != "num_urls"), "cast(body_char_len as long) as num_urls")
+    basis = np.array(AS.structural_basis(feats))
+    assert basis.shape == (18, 17)  # num_urls repeats body_char_len, and nothing else is dropped
+    assert np.allclose(basis.T @ basis, np.eye(17), atol=1e-9)
+    assert np.square(basis[AS.FEATURES.index("digit_ratio")]).sum() > 0.999
+
+
+def test_transform_uses_the_saved_vocabulary(spark, sf0001, monkeypatch):
+    saved = {(r.term, r.term_index) for r in PT.tfidf_vocabulary(spark, sf0001).collect()}
+    monkeypatch.setattr(PT, "build_features", None)  # a second fit would fail
+    used = {r.term_index for r in PT.tfidf_transform(spark, sf0001).select("term_index").distinct().collect()}
+    assert used and used <= {index for _, index in saved}
