@@ -23,13 +23,13 @@ from inboxlens.sources.storage import materialize, new_run_path
 LAYOUT = ["log_chars", "line_chars", "capitals", "digits", "marks", "distinct", "word_chars"]
 VIEWS = ("words_view", "page_view")
 TARGETS = ("quality", "toxic")
-_WORDS = RegexTokenizer(inputCol="text", outputCol="words", gaps=False, pattern=r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+")
+WORD = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 
 
 def with_views(docs: DataFrame, word_features: int = 1 << 16) -> DataFrame:
     """Adds the two feature vectors to ``docs(text, lang, source)``; all of it runs in the JVM."""
     filled = docs.withColumns({c: F.coalesce(c, F.lit("")) for c in ("text", "lang", "source")})
-    words = _WORDS.transform(filled)
+    words = RegexTokenizer(inputCol="text", outputCol="words", gaps=False, pattern=WORD).transform(filled)
     chars, count = F.greatest(F.length("text"), F.lit(1)), F.greatest(F.size("words"), F.lit(1))
     laid_out = words.withColumns({
         "log_chars": F.log1p(F.length("text")),

@@ -200,7 +200,8 @@ def sample_segmentations(texts: list[str], seeds: np.ndarray, count: int, vocabu
     """
     split = [(" " + text).replace(" ", " " + BLANK).split(" ")[1:] for text in texts]
     sizes = np.fromiter(map(len, split), np.int64, len(split))
-    codes, distinct = pd.factorize(np.array([word for words in split for word in words], object))
+    distinct: dict[str, int] = {}
+    codes = np.fromiter((distinct.setdefault(word, len(distinct)) for words in split for word in words), np.int64)
     lattice = Lattice(list(distinct), vocabulary)
     nodes = lattice.starts[codes]
     begin = np.cumsum(sizes) - sizes
