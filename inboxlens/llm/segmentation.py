@@ -14,10 +14,12 @@ for all words together.  A piece's probability falls with its rank in the vocabu
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,9 +102,10 @@ class Lattice:
             found.append((at[whole], np.full(int(whole.sum()), n), ids[place[whole]], scores[place[whole]]))
         known = np.zeros(len(codes), bool)
         known[found[0][0]] = True
-        bare = np.flatnonzero(~known)  # spelled by bytes; the id holds the character instead
+        bare = np.flatnonzero(~known)  # spelled by bytes; if by several, the id holds the character
         width = 1 + (codes[bare] > 0x7F) + (codes[bare] > 0x7FF) + (codes[bare] > 0xFFFF)
-        found.append((bare, np.ones(len(bare), np.int64), -codes[bare].astype(np.int32) - 1, vocabulary.rare * width))
+        own = np.where(width == 1, vocabulary.byte_ids[codes[bare] & 0xFF], -codes[bare].astype(np.int32) - 1)
+        found.append((bare, np.ones(len(bare), np.int64), own, vocabulary.rare * width))
         # Longer pieces first: they are mostly the likelier ones, and a walk tries them in order.
         start, size, ids, score = (np.concatenate(column) for column in zip(*reversed(found)))
         order = np.argsort(start, kind="stable")
@@ -162,34 +165,32 @@ def _walk(lattice: Lattice, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.nd
     return path, counts
 
 
-class _Region:
-    """Paths that follow ``path`` up to step ``at`` and then take none of the edges ``barred``."""
-
-    __slots__ = ("path", "words", "at", "barred", "score", "mass")
-
-    def __init__(self, path, words, at, barred, score, mass):
-        self.path, self.words, self.at, self.barred, self.score, self.mass = path, words, at, barred, score, mass
-
-
 def _regions(lattice: Lattice, path: np.ndarray, words: np.ndarray, score: float, seed: np.uint64, start: int, barred: tuple) -> dict:
     """The regions left by ``path`` from step ``start`` on, with the best perturbed score of each.
 
     Maxima of Gumbel noise over a region follow a Gumbel law at its log-mass; they are drawn
     under the condition that none exceeds the path's own score.
     """
-    chance = lattice.chance[path]
-    logs = np.log(chance)
-    before = np.cumsum(logs) - logs
+    length = 256
+    while True:
+        head = path[: start + length]
+        chance = lattice.chance[head]
+        logs = np.log(chance)
+        before = np.cumsum(logs) - logs
+        # Regions further on hold less than double precision can add to those so far.
+        if len(head) == len(path) or before[-1] < before[start] - 45:
+            break
+        length *= 4
     others = np.maximum(1 - chance[start:], 0)
     if barred:
         others[0] = max(others[0] - lattice.chance[list(barred)].sum(), 0)
-    others[lattice.single[path[start:]]] = 0
+    others[lattice.single[head[start:]]] = 0
     others[others < 1e-15] = 0
     with np.errstate(divide="ignore", over="ignore"):
         mass = before[start:] + np.log(others)
-        noise = -np.log(_uniform(seed + np.arange(start, len(path)).astype(np.uint64)))
+        noise = -np.log(_uniform(seed + np.arange(start, len(head)).astype(np.uint64)))
         best = -np.logaddexp(-score, np.log(noise) - mass)
-    return {"path": path, "words": words, "start": start, "barred": barred, "best": best, "mass": mass}
+    return {"path": path, "words": words, "start": start, "barred": barred, "best": best}
 
 
 def sample_segmentations(texts: list[str], seeds: np.ndarray, count: int, vocabulary: Vocabulary) -> Iterator[tuple]:
@@ -200,8 +201,8 @@ def sample_segmentations(texts: list[str], seeds: np.ndarray, count: int, vocabu
     """
     split = [(" " + text).replace(" ", " " + BLANK).split(" ")[1:] for text in texts]
     sizes = np.fromiter(map(len, split), np.int64, len(split))
-    distinct: dict[str, int] = {}
-    codes = np.fromiter((distinct.setdefault(word, len(distinct)) for words in split for word in words), np.int64)
+    distinct = {word: k for k, word in enumerate(dict.fromkeys(chain.from_iterable(split)))}
+    codes = np.fromiter(map(distinct.__getitem__, chain.from_iterable(split)), np.int64, int(sizes.sum()))
     lattice = Lattice(list(distinct), vocabulary)
     nodes = lattice.starts[codes]
     begin = np.cumsum(sizes) - sizes
@@ -289,15 +290,13 @@ def _encoder(model_file: str, count: int):
         vocabulary = None
         for batch in batches:
             vocabulary = vocabulary or Vocabulary(model_file)
-            keys, texts = batch.column("doc_id"), batch.column("text").to_pylist()
+            keys, sizes = batch.column("doc_id"), pc.utf8_length(batch.column("text")).to_numpy()
             seeds = batch.column("seed").to_numpy().view(np.uint64)
             at = 0
-            while at < len(texts):
-                stop, size = at, 0
-                while stop < len(texts) and (stop == at or size + len(texts[stop]) <= CHARACTERS):
-                    size += len(texts[stop])
-                    stop += 1
-                found = list(sample_segmentations(texts[at:stop], seeds[at:stop], count, vocabulary))
+            while at < len(sizes):
+                stop = at + max(1, int(np.searchsorted(np.cumsum(sizes[at:]), CHARACTERS, "right")))
+                texts = batch.column("text").slice(at, stop - at).to_pylist()
+                found = list(sample_segmentations(texts, seeds[at:stop], count, vocabulary))
                 rows, ranks, ids, chances, inclusions = zip(*found)
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
