@@ -9,10 +9,13 @@ each, whichever fixed order the tokens are put in.  The join uses several orders
 2. A second pass sends only the first tokens under one order; documents that share too few
    of them with any other set are done.
 3. The rest are linked in two rounds.  First each set is compared with one partner per
-   order, that with the same first token.  Then each order in turn narrows down the sets
-   that share enough first tokens with another component, and the pairs that pass under
-   *every* order are compared.  A large group of near copies thus costs one comparison a
-   member instead of one a pair.
+   order, that with the same first token.  Then the tokens of all remaining sets are put in
+   several orders, each with the rarer tokens first, and the pairs of sets from different
+   components that share one of their first tokens under *every* order are compared.
+
+A large group of near copies thus costs one comparison a member instead of one a pair.  The
+edits that fall just short of the similarity with their original have so many tokens of their
+own that those alone are their first tokens, so they don't meet one another either.
 
 Tokens are 64-bit hashes; a wrong link needs hundreds of colliding shingles at once.
 """
@@ -34,9 +37,10 @@ from inboxlens.sources.storage import materialize, new_run_path
 # Tokens handled at once when those that repeat within a batch of documents are counted.
 TOKENS_AT_ONCE = 4_000_000
 ORDERS = 3
-# One part in so many of a set must lie among the first tokens that it shares: fewer when all
-# sets are sent, more when only those that passed are.
-COARSE, FINE = 16, 4
+# One part in so many of a set must lie among the first tokens that it shares when all are sent.
+COARSE = 16
+# Sizes of sets are told apart in steps of this ratio.
+SIZE_STEP = 1.0625
 
 
 def _identity(tokens: np.ndarray) -> int:
@@ -144,13 +148,58 @@ def _lowest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["set_id", "typical", "ordering", "token"])
 
 
-def _first_of(order: int, percent: int, common):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [first_tokens(np.frombuffer(raw, np.uint64), common.value, order, percent, FINE)[0].view(np.int64) for raw in batch["tokens"]]
-            yield batch[["set_id", "n", "g"]].assign(tokens=found)
+def _single_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per token of each set."""
+    for batch in batches:
+        part = batch["n"].cumsum() // TOKENS_AT_ONCE
+        for _, sets in batch.groupby(part):
+            rows = sets[["set_id", "n", "g"]].loc[sets.index.repeat(sets["n"])]
+            yield rows.assign(token=np.frombuffer(b"".join(sets["tokens"]), np.int64))
 
-    return run
+
+def ranked_tokens(tokens: DataFrame, percent: int) -> DataFrame:
+    """The places of each set's first tokens under every order, without those of a single group.
+
+    Takes ``set_id, n, g, token`` with all ``n`` tokens of each set.  An order puts tokens in
+    classes by the number of sets that have them, rare ones first, and shuffles each class.
+    Tokens of one set alone come before all others, so counting them is enough.
+    """
+    spread = tokens.groupBy("token").agg(F.count("*").alias("sets"), F.min("g").alias("low"), F.max("g").alias("high"))
+    known = tokens.join(spread.where("sets > 1"), "token").withColumn("rarity", F.floor(F.log2("sets")))
+    own = F.col("n") - F.count("*").over(Window.partitionBy("set_id"))
+    places = [
+        (own + F.row_number().over(Window.partitionBy("set_id").orderBy("rarity", F.xxhash64("token", F.lit(order)), "token"))).alias(f"place_{order}")
+        for order in range(ORDERS)
+    ]
+    nearest = F.least(*(f"place_{order}" for order in range(ORDERS)))
+    return (
+        known.select("set_id", "n", "g", "token", "low", "high", *places)
+        .where("low <> high").where(nearest <= F.expr(f"n - ceil(n * {percent} / 100) + 1")).drop("low", "high")
+    )
+
+
+def pairs_by_first_tokens(ranked: DataFrame, order: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of sets in different groups that share a first token under ``order``.
+
+    Sets of x and y tokens that reach the similarity share at least
+    ``s = ceil(percent * (x + y) / (100 + percent))`` of them.  The first one that they share has
+    s - 1 others behind it in both, so its place is at most x - s + 1 and y - s + 1.  The larger
+    set looks for each class of smaller sizes with the tokens that this class leaves it.
+    """
+    share, step = percent / (100 + percent), f"ln({SIZE_STEP}D)"
+    first = ranked.select("token", "set_id", "n", "g", F.col(f"place_{order}").alias("place"))
+    small = first.where(f"place <= n - 2 * n * {share}D + 1.001").withColumn("size", F.expr(f"floor(ln(n) / {step})"))
+    large = first.withColumn(
+        "size", F.explode(F.expr(f"sequence(floor(ln(ceil(n * {percent} / 100)) / {step}), floor(ln(n) / {step}))"))
+    ).where(f"place <= n - (n + pow({SIZE_STEP}D, size)) * {share}D + 1.001")
+    x, y = (side.select("token", "size", *(F.col(c).alias(f"{c}_{name}") for c in ("set_id", "n", "g", "place"))) for side, name in ((small, "x"), (large, "y")))
+    shared = f"ceil({percent} * (n_x + n_y) / {100 + percent})"
+    return (
+        x.join(y, ["token", "size"])
+        .where("g_x <> g_y and (n_x < n_y or n_x = n_y and set_id_x < set_id_y)")
+        .where(f"place_x <= n_x - {shared} + 1 and place_y <= n_y - {shared} + 1")
+        .select(F.col("set_id_x").alias("a"), F.col("set_id_y").alias("b")).distinct()
+    )
 
 
 def _similar(percent: int):
@@ -232,32 +281,18 @@ def ngram_jaccard_join(
     links = materialize(_verified(stars.distinct(), sets, percent), f"{folder}/star-links")
     groups = connected_components(links, f"{folder}/star-groups")
 
-    left = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("g", F.coalesce("component", "set_id"))
-    needed = F.expr(f"greatest(1, ceil(n * {percent} / 100) div {FINE})")
-    candidates = None
-    for order in range(ORDERS):
-        found = materialize(
-            left.select("set_id", "n", "g", "tokens").mapInPandas(_first_of(order, percent, common), "set_id long, n long, g long, tokens array<long>"),
-            f"{folder}/first-{order}",
-        )
-        found = found.select("set_id", "n", "g", F.explode("tokens").alias("token"))
-        mixed = found.groupBy("token").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low <> high").select("token")
-        apart = materialize(found.join(mixed, "token"), f"{folder}/apart-{order}")
-        remaining = apart.groupBy("set_id").agg(F.count("*").alias("shared"), F.min("n").alias("n")).where(F.col("shared") >= needed).select("set_id")
-        remaining = materialize(remaining, f"{folder}/remaining-{order}")
-        left = left.join(remaining, "set_id", "left_semi")
-    for order in range(ORDERS):
-        apart = spark.read.parquet(f"{folder}/apart-{order}").join(remaining, "set_id", "left_semi")
-        one, two = (apart.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("set_id", "n", "g"))) for side in "xy")
-        pairs = (
-            one.join(two, "token").where("set_id_x < set_id_y and g_x <> g_y")
-            .where(f"100 * least(n_x, n_y) >= {percent} * greatest(n_x, n_y)")
-            .groupBy(F.col("set_id_x").alias("a"), F.col("set_id_y").alias("b"))
-            .agg(F.count("*").alias("shared"), F.min(F.least("n_x", "n_y")).alias("n"))
-            .where(f"shared >= greatest(1, n div {FINE})").select("a", "b")
-        )
-        candidates = pairs if candidates is None else candidates.join(pairs, ["a", "b"], "left_semi")
-    candidates = materialize(candidates, f"{folder}/candidates")
+    grouped = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    tokens = materialize(
+        grouped.select("set_id", "n", F.coalesce("component", "set_id").alias("g"), "tokens")
+        .mapInPandas(_single_tokens, "set_id long, n long, g long, token long"),
+        f"{folder}/tokens",
+    )
+    ranked = materialize(ranked_tokens(tokens, percent), f"{folder}/ranked")
+    candidates = materialize(pairs_by_first_tokens(ranked, 0, percent), f"{folder}/candidates-0")
+    for order in range(1, ORDERS):
+        met = candidates.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        pairs = pairs_by_first_tokens(ranked.join(met, "set_id", "left_semi"), order, percent)
+        candidates = materialize(candidates.join(pairs, ["a", "b"], "left_semi"), f"{folder}/candidates-{order}")
     more = _verified(candidates, sets, percent)
     linked = connected_components(links.union(more), f"{folder}/groups")
 

@@ -46,6 +46,21 @@ def test_equals_comparing_all_pairs(spark):
     assert found == expected(rows)
 
 
+def test_edits_on_both_sides_of_the_threshold(spark):
+    # Made-up texts: edits of one original that lie just above or below the similarity, with and without it.
+    draw = random.Random(8)
+    original = draw.choices([f"w{k}" for k in range(300)], k=100)
+    texts = []
+    for k in range(120):
+        copy = list(original)
+        for place in draw.sample(range(100), draw.randint(1, 4)):
+            copy[place] = draw.choice(["x", "y", f"z{k}"])
+        texts.append(" ".join(copy[: draw.choice([100, 97, 85])]))
+    for rows in (list(enumerate(texts)), list(enumerate([*texts, " ".join(original)]))):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        assert {tuple(r) for r in ngram_jaccard_join(docs).collect()} == expected(rows)
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (4, "a b c"), (2, "A b  c")], "doc_id long, text string")
     found = sorted((tuple(r) for r in ngram_jaccard_join(docs).collect()), key=str)
