@@ -104,7 +104,7 @@ def first_tokens(tokens: np.ndarray, common: np.ndarray, order: int, percent: in
 
 
 def _postings(shingle_words: int, percent: int, common):
-    """Per set its first rare tokens under order 0, and how many of them another set must share.
+    """Per set its first rare tokens under order 0, and how many first tokens are common ones.
 
     Copies within a batch are sent once.
     """
@@ -117,9 +117,8 @@ def _postings(shingle_words: int, percent: int, common):
                 key = _identity(tokens)
                 if len(tokens) and key not in rows:
                     chosen, last = first_tokens(tokens, common.value, 0, percent, COARSE)
-                    needed = least_shared(-(-len(tokens) * percent // 100), COARSE)
-                    rows[key] = (key, needed, len(chosen), int(last.sum()), chosen[~last].view(np.int64))
-            yield pd.DataFrame(list(rows.values()), columns=["set_id", "needed", "sent", "common", "tokens"])
+                    rows[key] = (key, len(tokens), len(chosen), int(last.sum()), chosen[~last].view(np.int64))
+            yield pd.DataFrame(list(rows.values()), columns=["set_id", "n", "sent", "common", "tokens"])
 
     return run
 
@@ -153,29 +152,26 @@ def _single_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         part = batch["n"].cumsum() // TOKENS_AT_ONCE
         for _, sets in batch.groupby(part):
-            rows = sets[["set_id", "n", "g"]].loc[sets.index.repeat(sets["n"])]
+            rows = sets[["set_id", "n"]].loc[sets.index.repeat(sets["n"])]
             yield rows.assign(token=np.frombuffer(b"".join(sets["tokens"]), np.int64))
 
 
 def ranked_tokens(tokens: DataFrame, percent: int) -> DataFrame:
-    """The places of each set's first tokens under every order, without those of a single group.
+    """The first tokens of each set, with their places under every order.
 
-    Takes ``set_id, n, g, token`` with all ``n`` tokens of each set.  An order puts tokens in
+    Takes ``set_id, n, token`` with all ``n`` tokens of each set.  An order puts tokens in
     classes by the number of sets that have them, rare ones first, and shuffles each class.
     Tokens of one set alone come before all others, so counting them is enough.
     """
-    spread = tokens.groupBy("token").agg(F.count("*").alias("sets"), F.min("g").alias("low"), F.max("g").alias("high"))
-    known = tokens.join(spread.where("sets > 1"), "token").withColumn("rarity", F.floor(F.log2("sets")))
+    spread = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
+    known = tokens.join(spread, "token").select("set_id", "n", "token", F.floor(F.log2("sets")).alias("rarity"))
     own = F.col("n") - F.count("*").over(Window.partitionBy("set_id"))
     places = [
         (own + F.row_number().over(Window.partitionBy("set_id").orderBy("rarity", F.xxhash64("token", F.lit(order)), "token"))).alias(f"place_{order}")
         for order in range(ORDERS)
     ]
     nearest = F.least(*(f"place_{order}" for order in range(ORDERS)))
-    return (
-        known.select("set_id", "n", "g", "token", "low", "high", *places)
-        .where("low <> high").where(nearest <= F.expr(f"n - ceil(n * {percent} / 100) + 1")).drop("low", "high")
-    )
+    return known.select("set_id", "n", "token", *places).where(nearest <= F.expr(f"n - ceil(n * {percent} / 100) + 1"))
 
 
 def pairs_by_first_tokens(ranked: DataFrame, order: int, percent: int) -> DataFrame:
@@ -255,15 +251,22 @@ def ngram_jaccard_join(
     common = spark.sparkContext.broadcast(np.sort(common_tokens.to_numpy(np.int64).view(np.uint64)))
 
     postings = keyed.mapInPandas(
-        _postings(shingle_words, percent, common), "set_id long, needed int, sent int, common int, tokens array<long>"
+        _postings(shingle_words, percent, common), "set_id long, n int, sent int, common int, tokens array<long>"
     )
-    same_token = Window.partitionBy("token")
+    # Of the sets with a token, those next in size tell whether any other one is near enough in size.
+    by_size = Window.partitionBy("token").orderBy("n", "set_id")
+    smaller, larger = (step(F.struct("n", "set_id")).over(by_size) for step in (F.lag, F.lead))
     shared = (
-        postings.select("set_id", "needed", "sent", "common", F.explode_outer("tokens").alias("token"))
+        postings.select("set_id", "n", "sent", "common", F.explode_outer("tokens").alias("token"))
         .withColumn("token", F.coalesce("token", F.xxhash64("set_id")))  # a set of common tokens meets nobody here
-        .withColumn("low", F.min("set_id").over(same_token)).withColumn("high", F.max("set_id").over(same_token))
-        .where("common >= needed or low <> high")
-        .groupBy("set_id", "needed", "sent", "common").agg((F.count_if(F.col("low") != F.col("high")) + F.col("common")).alias("found"))
+        .withColumn("smaller", smaller).withColumn("larger", larger)
+        .withColumn("met", F.expr(
+            f"coalesce(smaller.set_id <> set_id and 100L * smaller.n >= {percent} * n, false)"
+            f" or coalesce(larger.set_id <> set_id and 100L * n >= {percent} * larger.n, false)"
+        ))
+        .withColumn("needed", F.expr(f"greatest(1, ceil(n * {percent} / 100) div {COARSE})"))
+        .where("common >= needed or met")
+        .groupBy("set_id", "needed", "sent", "common").agg((F.count_if("met") + F.col("common")).alias("found"))
         .where("found >= needed").select("set_id", (F.col("found") / F.col("sent")).alias("typical"))
     )
     classes = rows.where("n > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
@@ -281,13 +284,13 @@ def ngram_jaccard_join(
     links = materialize(_verified(stars.distinct(), sets, percent), f"{folder}/star-links")
     groups = connected_components(links, f"{folder}/star-groups")
 
-    grouped = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
     tokens = materialize(
-        grouped.select("set_id", "n", F.coalesce("component", "set_id").alias("g"), "tokens")
-        .mapInPandas(_single_tokens, "set_id long, n long, g long, token long"),
-        f"{folder}/tokens",
+        sets.select("set_id", "n", "tokens").mapInPandas(_single_tokens, "set_id long, n long, token long"), f"{folder}/tokens"
     )
-    ranked = materialize(ranked_tokens(tokens, percent), f"{folder}/ranked")
+    first = materialize(ranked_tokens(tokens, percent), f"{folder}/first").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    first = first.withColumn("g", F.coalesce("component", "set_id")).drop("component")
+    apart = first.groupBy("token").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low <> high")
+    ranked = materialize(first.join(apart, "token", "left_semi"), f"{folder}/ranked")
     candidates = materialize(pairs_by_first_tokens(ranked, 0, percent), f"{folder}/candidates-0")
     for order in range(1, ORDERS):
         met = candidates.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
