@@ -1,8 +1,9 @@
 """Finds test items in training documents, also where a copy was edited or paraphrased.
 
 One pass over the texts cuts out the passages that share word n-grams with any test item.
-Only those passages travel on.  N-grams that are rare in the corpus then join passages to
-items as seeds, and a Smith-Waterman alignment scores each pair word by word.
+Each is paired with all items that it shares an n-gram with, however common that is.  An upper
+bound from the shared words drops pairs that cannot score enough, and a Smith-Waterman
+alignment scores the others word by word.
 """
 
 from __future__ import annotations
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from inboxlens.llm.shingles import ngram_hashes
-from inboxlens.sources.storage import materialize, new_run_path
 
 WORD = re.compile(r"\w+")
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -57,55 +57,96 @@ def best_alignments(items: list[np.ndarray], passages: list[np.ndarray]) -> tupl
     return best, end
 
 
-def _passages(seeds, size: int, reach: int):
-    """The stretches of each text around test n-grams, with the n-grams found in each."""
+def score_bounds(items: list[np.ndarray], passage: np.ndarray) -> np.ndarray:
+    """Upper bounds of the Smith-Waterman scores of items with one passage.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = seeds.value
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = plain_words(text)
-                grams = ngram_hashes(words, size)
-                if not len(grams):
-                    continue
-                hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, grams), len(known) - 1)] == grams)
-                if not len(hits):
-                    continue
-                for part in np.split(hits, np.flatnonzero(np.diff(hits) > reach) + 1):
-                    start, end = max(0, part[0] - reach), part[-1] + size + reach
-                    found = np.unique(grams[part]).view(np.int64)
-                    rows.append((doc_id, int(start), [int(w) for w in _codes(words[start:end]).view(np.int64)], found))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "words", "grams"])
-
-    return run
+    A passage word inside an alignment costs a point unless the item has it too, and an item
+    word matches once at most.
+    """
+    own, place = np.unique(passage, return_inverse=True)
+    words, row = np.concatenate(items), np.repeat(np.arange(len(items)), [len(item) for item in items])
+    at = np.minimum(np.searchsorted(own, words), len(own) - 1)
+    shared = own[at] == words
+    row, at = row[shared], at[shared]
+    held = np.zeros((len(items), len(own)), bool)
+    held[row, at] = True
+    sums = np.zeros((len(items), len(passage) + 1), np.int32)
+    np.cumsum(np.where(held[:, place], np.int32(MATCH), np.int32(max(MISMATCH, GAP))), axis=1, out=sums[:, 1:])
+    best = (sums - np.minimum.accumulate(sums, axis=1)).max(1)
+    return np.minimum(best, MATCH * np.bincount(row, minlength=len(items)))
 
 
 def _codes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def _aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        batch = batch.iloc[np.argsort(batch["words"].str.len(), kind="stable")]
-        items = [np.asarray(w, np.int64).view(np.uint64) for w in batch["item_words"]]
-        passages = [np.asarray(w, np.int64).view(np.uint64) for w in batch["words"]]
-        at, scores, ends = 0, [], []
-        while at < len(batch):
-            stop = at + 1
-            while stop < len(batch) and (stop + 1 - at) * len(passages[stop]) <= CELLS:
-                stop += 1
-            best, end = best_alignments(items[at:stop], passages[at:stop])
-            scores.append(best / np.array([MATCH * len(w) for w in items[at:stop]]))
-            ends.append(end)
-            at = stop
-        if len(batch):
-            score, end = np.concatenate(scores), np.concatenate(ends) + batch["start"].to_numpy()
-            yield batch[["doc_id", "item_id"]].assign(score=score, last_word=end)
+def _index(texts: list[str], size: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
+    """The words of each item, all their n-grams in order, and which items have each of them."""
+    words = [plain_words(text) for text in texts]
+    grams = [np.unique(ngram_hashes(w, size)) for w in words]
+    every, owners = np.concatenate(grams), np.repeat(np.arange(len(texts)), [len(g) for g in grams])
+    order = np.argsort(every, kind="stable")
+    known, starts = np.unique(every[order], return_index=True)
+    return [_codes(w) for w in words], known, np.append(starts, len(every)), owners[order]
+
+
+def _pairs(text: str | None, index, size: int, reach: int, min_score: float) -> Iterator[tuple[int, np.ndarray, int]]:
+    """The stretches of a text around test n-grams, each with every item that it may hold."""
+    items, known, starts, owners = index
+    words = plain_words(text)
+    grams = ngram_hashes(words, size)
+    places = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+    hits = np.flatnonzero(known[places] == grams)
+    if not len(hits):
+        return
+    for part in np.split(hits, np.flatnonzero(np.diff(hits) > reach) + 1):
+        start = max(0, int(part[0]) - reach)
+        passage = _codes(words[start : part[-1] + size + reach])
+        near = np.unique(np.concatenate([owners[starts[k] : starts[k + 1]] for k in np.unique(places[part])]))
+        step = max(1, CELLS // len(passage))
+        for some in (near[k : k + step] for k in range(0, len(near), step)):
+            own = [items[k] for k in some]
+            enough = score_bounds(own, passage) >= min_score * MATCH * np.array([len(item) for item in own])
+            yield from ((start, passage, int(k)) for k in some[enough])
+
+
+def _aligned(pairs: list[tuple], items: list[np.ndarray], ids: list[int | None]) -> pd.DataFrame:
+    pairs = sorted(pairs, key=lambda pair: len(pair[2]))
+    at, rows = 0, []
+    while at < len(pairs):
+        stop = at + 1
+        while stop < len(pairs) and (stop + 1 - at) * len(pairs[stop][2]) <= CELLS:
+            stop += 1
+        some = pairs[at:stop]
+        best, end = best_alignments([items[k] for *_, k in some], [passage for _, _, passage, _ in some])
+        rows += [
+            (doc_id, ids[k], score / (MATCH * len(items[k])), start + last)
+            for (doc_id, start, _, k), score, last in zip(some, best.tolist(), end.tolist())
+        ]
+        at = stop
+    found = pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "last_word"])
+    return found.astype({"doc_id": "Int64", "item_id": "Int64"})
+
+
+def _search(shared, size: int, reach: int, min_score: float):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, index = shared.value
+        pairs, held = [], 0
+        for batch in batches:
+            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
+                for start, passage, item in _pairs(text, index, size, reach, min_score):
+                    pairs.append((doc_id, start, passage, item))
+                    held += len(passage)
+                    if held >= CELLS:
+                        yield _aligned(pairs, index[0], ids)
+                        pairs, held = [], 0
+        yield _aligned(pairs, index[0], ids)
+
+    return run
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, gram_words: int = 3, rare_share: float = 0.001,
+    docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, gram_words: int = 3,
     items_at_once: int = 100_000,
 ) -> DataFrame:
     """Pairs of documents and test items they contain, exactly or in an edited form.
@@ -114,10 +155,10 @@ def find_contamination(
     item_id, score, last_word``: the best alignment's share of a perfect copy's score, of at
     least ``min_score``, and the word of the document at which it ends.
 
-    A seed is a run of ``gram_words`` words that at most ``rare_share`` of the documents hold,
-    or that is among the item's rarest, so that an item copied into very many documents is
-    still found by its own words.  Null and blank texts match nothing; an item shorter than a
-    seed is looked up as a whole.  Repeated rows of either table give one result per pair of
+    Every document that shares a run of ``gram_words`` words with an item is held against it,
+    however many others share that run, so widespread items are found too, exact or edited.
+    Null and blank texts match nothing; an item shorter than such a run is looked up as a
+    whole.  Repeated rows of either table give one result per pair of
     ids; rows without ``doc_id`` are reported together under null.  An empty table on either
     side gives an empty result.
 
@@ -125,52 +166,21 @@ def find_contamination(
     is bounded whatever its size; each block is one pass over the documents.
     """
     spark = docs.sparkSession
-    folder = new_run_path(spark, "contamination")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
+    schema = "doc_id long, item_id long, score double, last_word long"
+    found = spark.createDataFrame([], schema)
     blocks = -(-items.count() // items_at_once)
-    if not blocks:
-        return spark.createDataFrame([], "doc_id long, item_id long, score double, last_word long")
-    total, found = texts.count(), None
     for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().toPandas()
-        rows = _find_block(spark, texts, own, total, f"{folder}/{block}", gram_words, rare_share)
-        found = rows if found is None else found.union(rows)
+        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect()
+        own = [(row.item_id, row.text) for row in own if plain_words(row.text)]
+        if own:
+            ids, index = [item_id for item_id, _ in own], _index([text for _, text in own], gram_words)
+            reach = max(map(len, index[0]))
+            search = _search(spark.sparkContext.broadcast((ids, index)), gram_words, reach, min_score)
+            found = found.union(texts.mapInPandas(search, schema))
     best = F.max_by(F.struct("score", "last_word"), F.struct("score", "last_word")).alias("best")
     return (
         found.where(F.col("score") >= min_score).groupBy("doc_id", "item_id").agg(best)
         .select("doc_id", "item_id", "best.score", "best.last_word")
     )
-
-
-def _find_block(spark, texts: DataFrame, items: pd.DataFrame, total: int, folder: str, size: int, rare_share: float) -> DataFrame:
-    rows, grams = [], []
-    for item_id, text in zip(items["item_id"], items["text"]):
-        words = plain_words(text)
-        if words:
-            own = np.unique(ngram_hashes(words, size))
-            rows.append((None if pd.isna(item_id) else int(item_id), _codes(words).view(np.int64).tolist(), own.view(np.int64).tolist()))
-            grams.append(own)
-    item_rows = spark.createDataFrame(rows, "item_id long, item_words array<long>, grams array<long>")
-    seeds = spark.sparkContext.broadcast(np.unique(np.concatenate(grams)) if grams else np.zeros(1, np.uint64))
-    reach = max([len(words) for _, words, _ in rows], default=size)
-    passages = materialize(
-        texts.mapInPandas(_passages(seeds, size, reach), "doc_id long, start long, words array<long>, grams array<long>"),
-        f"{folder}/passages",
-    )
-    passages = passages.withColumn("passage", F.xxhash64("doc_id", "start", "words"))
-    held = passages.select("passage", F.explode("grams").alias("gram"))
-    counts = held.groupBy("gram").agg(F.count("*").alias("held_by"))
-    by_item = item_rows.select("item_id", "item_words", F.explode("grams").alias("gram")).join(counts, "gram")
-    rarest = by_item.groupBy("item_id", "item_words").agg(F.min("held_by").alias("least"))
-    rare = by_item.join(rarest, ["item_id", "item_words"]).where(
-        F.col("held_by") <= F.greatest(F.lit(rare_share * total), 2 * F.col("least"))
-    )
-    rare = materialize(rare.select("gram", "item_id", "item_words"), f"{folder}/seeds")
-    pairs = held.join(rare.select("gram", "item_id", F.xxhash64("item_words").alias("item")), "gram").select("passage", "item_id", "item").distinct()
-    items_by_key = rare.select(F.xxhash64("item_words").alias("item"), "item_words").distinct()
-    return (
-        passages.select("passage", "doc_id", "start", "words").join(pairs, "passage").join(items_by_key, "item")
-        .select("doc_id", "start", "words", "item_id", "item_words")
-        .mapInPandas(_aligned, "doc_id long, item_id long, score double, last_word long")
-    )
