@@ -1,7 +1,8 @@
 """Replaces personal data in texts by keyed surrogates of the same type and form.
 
 Found are e-mail addresses, IPv4 addresses, card, phone and social security numbers, secrets,
-and names of persons after a title or a known given name.  The same original gets the same
+and names of persons after a title or a known given name, with all mentions of these names in
+the same text.  The same original gets the same
 surrogate in every document, and different ones get different ones: surrogates that clash
 with each other or with an original in the corpus are drawn again.
 """
@@ -50,13 +51,51 @@ ENDINGS = {("cyrillic", "f"): "ова", ("cyrillic", "m"): "ов", ("greek", "f"
 TITLES = {"Mr": "m", "Mr.": "m", "Herr": "m", "Mrs": "f", "Mrs.": "f", "Ms": "f", "Ms.": "f", "Frau": "f", "Mme": "f", "Señora": "f", "Señor": "m"}
 GENDER_OF = {name: group for group, names in GIVEN_NAMES.items() for name in names}
 LEADS = frozenset(GENDER_OF) | frozenset(TITLES)
-PERSON = re.compile(r"(?<!\w)(" + "|".join(map(re.escape, sorted(LEADS, key=len, reverse=True))) + r")[ \t]+([^\W\d_]+(?:-[^\W\d_]+)?)")
+NAME = r"[^\W\d_]+(?:-[^\W\d_]+)?"
+_any = lambda names: "(?:" + "|".join(map(re.escape, sorted(names, key=len, reverse=True))) + r")(?!\w)"
+GIVEN = re.compile(_any(GENDER_OF))
+# A title, given names or both; what follows is only looked at, as it may begin another person.
+PERSON = re.compile(
+    rf"(?<!\w)(?:(?P<title>{_any(TITLES)})(?=[ \t])(?:[ \t]+(?P<titled>{GIVEN.pattern}(?:(?:[ \t]+|-){GIVEN.pattern})*))?"
+    rf"|(?P<given>{GIVEN.pattern}(?:(?:[ \t]+|-){GIVEN.pattern})*))"
+    rf"(?=(?:[ \t]+[^\W\d_]\.)*(?:[ \t]+(?P<name>{NAME})(?:[ \t]+(?P<more>{NAME}))?)?)"
+)
+WORD = re.compile(NAME)
+# German writes all nouns with capitals, so a second one after these need not be a name.
+ONE_NAME = {"Herr", "Frau"}
 
 
 def _script(word: str) -> str:
     return "cyrillic" if "Ѐ" <= word[0] <= "ӿ" else "greek" if "Ͱ" <= word[0] <= "Ͽ" else "latin"
 
 
+def _persons(text: str) -> list[tuple[int, int, str]]:
+    """The names of persons, and every other mention of these names in the text."""
+    found, known = [], {}
+    for m in PERSON.finditer(text):
+        title, group = m["title"], "titled" if m["titled"] else "given"
+        given = list(GIVEN.finditer(text, *m.span(group))) if m[group] else []
+        is_name = lambda part: m[part] is not None and m[part][0].isupper() and m[part] not in LEADS
+        parts = ["name"] if is_name("name") else []
+        if parts and title and not given and title not in ONE_NAME and is_name("more") and len(m["more"]) > 1:
+            parts.append("more")  # the first one is a given name that is not listed
+        if parts or len(given) + bool(title) > 1:
+            found += [(*g.span(), "given") for g in given]
+            known |= {g[0]: "given" for g in given}
+        for part in parts:
+            script, gender = GENDER_OF[given[-1][0]] if given else (_script(m[part]), TITLES[title])
+            kind = known.setdefault(m[part].lower(), f"surname {script} {gender}")
+            found.append((*m.span(part), kind))
+    if known:
+        for m in WORD.finditer(text):
+            for word in (m,) if "-" not in m[0] or m[0].lower() in known else re.finditer(r"[^-]+", m[0]):
+                start = m.start() if word is m else m.start() + word.start()
+                kind = known.get(word[0], known.get(word[0].lower())) if word[0][0].isupper() else None
+                if kind and len(word[0]) > 1:
+                    found.append((start, start + len(word[0]), kind))
+    return found
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of the personal data in a text, in order and without overlaps."""
     found = [(m.start(), m.end(), "email") for m in EMAIL.finditer(text)] if "@" in text else []
@@ -66,12 +105,7 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     found += [(m.start(1), m.end(1), "secret") for m in SECRET.finditer(text) if SECRET_NAME.search(text, max(0, m.start() - 16), m.start())]
     found += [(m.start(), m.end(), "secret") for m in HEX.finditer(text)]
     if not LEADS.isdisjoint(text.split()):
-        for m in PERSON.finditer(text):
-            lead, name = m.group(1), m.group(2)
-            if name[0].isupper() and name not in LEADS:
-                script, gender = GENDER_OF.get(lead, (_script(name), TITLES.get(lead)))
-                found += [(m.start(1), m.end(1), "given")] if lead in GENDER_OF else []
-                found.append((m.start(2), m.end(2), f"surname {script} {gender}"))
+        found += _persons(text)
     found.sort(key=lambda x: (x[0], -x[1]))
     kept, end = [], 0
     for entity in found:

@@ -1,5 +1,5 @@
 from inboxlens.llm import surrogates
-from inboxlens.llm.surrogates import find_entities, pseudonymize_documents
+from inboxlens.llm.surrogates import find_entities, pseudonymize_documents, replace_entities
 
 # Invented personal data and credentials.
 TEXT = (
@@ -13,6 +13,21 @@ def test_finds_each_kind():
     assert [kind.split()[0] for _, _, kind in find_entities(TEXT)] == KINDS
 
 
+def test_finds_full_names_and_their_later_mentions():
+    # Invented persons.
+    names = {
+        "Mr John Smith met Anna Maria Jones .": ["John", "Smith", "Anna", "Maria", "Jones"],
+        "Yes, Anna Smith left. Smith's car, SMITH and a smith": ["Anna", "Smith", "Smith", "SMITH"],
+        "Dear John F. Miller and Mrs Joan Baker , hello": ["John", "Miller", "Joan", "Baker"],
+        "weil Frau Weber Kaffee trinkt": ["Weber"],
+        "Only Anna came": [],
+    }
+    for text, expected in names.items():
+        assert [text[a:b] for a, b, _ in find_entities(text)] == expected
+    new = replace_entities("Mr John Smith wrote. Then Smith left.", "key", {})[0].split()
+    assert new[2].rstrip(".") == new[5] != "Smith"
+
+
 def test_replacements_keep_form_and_coreference(spark):
     docs = spark.createDataFrame([(1, TEXT), (2, TEXT), (2, TEXT), (3, None), (4, ""), (None, "call 017-555-7713")], "doc_id long, text string")
     rows = pseudonymize_documents(docs.selectExpr("*", "9 as n_entities", "8 as value"), "key").collect()
