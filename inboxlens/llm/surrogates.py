@@ -104,7 +104,7 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         found += [(m.start(), m.end(), m.lastgroup) for m in NUMBER.finditer(text, low, run.end() + 2) if m.end() <= run.end()]
     found += [(m.start(1), m.end(1), "secret") for m in SECRET.finditer(text) if SECRET_NAME.search(text, max(0, m.start() - 16), m.start())]
     found += [(m.start(), m.end(), "secret") for m in HEX.finditer(text)]
-    if not LEADS.isdisjoint(text.split()):
+    if any(lead in text for lead in LEADS):
         found += _persons(text)
     found.sort(key=lambda x: (x[0], -x[1]))
     kept, end = [], 0

@@ -21,6 +21,9 @@ def test_finds_full_names_and_their_later_mentions():
         "Dear John F. Miller and Mrs Joan Baker , hello": ["John", "Miller", "Joan", "Baker"],
         "weil Frau Weber Kaffee trinkt": ["Weber"],
         "Only Anna came": [],
+        '"Anna Smith"': ["Anna", "Smith"],
+        "(John Smith)": ["John", "Smith"],
+        "Name:Anna-Maria Smith": ["Anna", "Maria", "Smith"],
     }
     for text, expected in names.items():
         assert [text[a:b] for a, b, _ in find_entities(text)] == expected
