@@ -28,7 +28,7 @@ NUMBER = re.compile(
     r"|(?P<card>(?<!\d)(?:\d{4}[ -]?){3}\d{1,7}(?!\d))"
     r"|(?P<phone>(?<!\d)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d))"
 )
-SECRET = re.compile(r"[=:]\s*[\"']?([\w+/.-]{12,})")
+SECRET = re.compile(r"[=:]\s*[\"']?(?=[_+/.-]*[^\W_])([\w+/.-]{12,})")
 SECRET_NAME = re.compile(r"(?i)(?:token|secret|passw(?:or)?d|pwd|key)[\"']?\s*$")
 HEX = re.compile(r"(?<![0-9A-Za-z])[0-9a-fA-F]{32,}(?![0-9A-Za-z])")
 
@@ -134,7 +134,10 @@ def _luhn(digits: str) -> int:
 
 
 def draw(kind: str, value: str, key: str, attempt: int = 0) -> str:
-    """A surrogate for a canonical value, itself in canonical form."""
+    """A surrogate for a canonical value, itself in canonical form.
+
+    Later attempts give longer ones, so surrogates never run out, however many originals there are.
+    """
     draws = _draws(key, kind.split()[0], value, attempt)
     if kind == "given":
         names = GIVEN_NAMES[GENDER_OF[value]]
@@ -144,7 +147,7 @@ def draw(kind: str, value: str, key: str, attempt: int = 0) -> str:
         _, script, gender = kind.split()
         ending = ENDINGS.get((script, gender), ENDINGS.get((script, "m"), ""))
         parts = SYLLABLES[script]
-        return "".join(parts[next(draws) % len(parts)] for _ in range(4)) + ending
+        return "".join(parts[next(draws) % len(parts)] for _ in range(4 + attempt)) + ending
     if kind == "ip":
         return ".".join(str(1 + next(draws) % 254) for _ in range(4))
     letters = lambda text: "".join(
@@ -155,10 +158,11 @@ def draw(kind: str, value: str, key: str, attempt: int = 0) -> str:
         host = _draws(key, "domain", domain)
         top = domain.rpartition(".")[2]
         label = "".join(chr(97 + next(host) % 26) for _ in range(8))
-        return f"{letters(name)}@{label}.example.{top if top in ('com', 'net', 'org') else 'com'}"
+        return f"{letters(name + 'x' * attempt)}@{label}.example.{top if top in ('com', 'net', 'org') else 'com'}"
     if kind == "secret":
-        return "".join("0123456789abcdef"[next(draws) % 16] if c in "0123456789abcdef" else letters(c) for c in value)
-    digits = "".join(str(next(draws) % 10) for _ in value)
+        return "".join("0123456789abcdef"[next(draws) % 16] if c in "0123456789abcdef" else letters(c) for c in value + "0" * attempt)
+    # Numbers keep their length as long as most of that length are free.
+    digits = "".join(str(next(draws) % 10) for _ in range(len(value) + attempt // 8))
     if kind == "card" and _luhn(value) == 0:  # a valid check digit stays valid
         digits = next(digits[:-1] + c for c in "0123456789" if _luhn(digits[:-1] + c) == 0)
     return value[0] + digits[1:] if kind == "phone" else digits
@@ -168,7 +172,7 @@ def fitted(kind: str, surrogate: str, original: str) -> str:
     """A canonical surrogate in the written form of one mention: its case and separators."""
     if kind in ("card", "phone", "ssn"):
         digits = iter(surrogate)
-        return "".join(next(digits) if c.isdigit() else c for c in original)
+        return "".join(next(digits) if c.isdigit() else c for c in original) + "".join(digits)
     if original.isupper() and kind != "ip":
         return surrogate.upper()
     return surrogate.capitalize() if kind.startswith("surname") else surrogate

@@ -59,3 +59,21 @@ def test_clashing_surrogates_are_drawn_again(spark, monkeypatch):
     redrawn = surrogates._redrawn(rows, "key", new_run_path(spark, "test-clash")).collect()
     assert len(redrawn) in (0, 4)  # 0 where workers import their own copy of the module
     assert pseudonymize_documents(spark.createDataFrame([], "doc_id long, text string"), "key").count() == 0
+
+
+def test_surrogates_never_run_out(monkeypatch):
+    monkeypatch.setitem(surrogates.SYLLABLES, "latin", ["ba", "den"])
+    # Invented names, addresses and numbers.
+    originals = {
+        "surname latin m": [f"name{k}" for k in range(100)],
+        "email": [f"{c}@corp.example" for c in "abcdefghijklmnopqrstuvwxyzäöüéèàçñ"],
+        "phone": [f"1{k}" for k in range(10)],
+    }
+    for kind, values in originals.items():
+        attempts = dict.fromkeys(values, 0)
+        for _ in range(60):
+            keepers, drawn = {}, {value: surrogates.draw(kind, value, "key", attempt) for value, attempt in attempts.items()}
+            clashing = [value for value in values if keepers.setdefault(drawn[value], value) != value or drawn[value] in attempts]
+            attempts |= {value: attempts[value] + 1 for value in clashing}
+        assert not clashing
+    assert not find_entities("password: ____________")
