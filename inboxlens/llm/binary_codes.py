@@ -47,6 +47,16 @@ def estimate(signs: np.ndarray, factors: np.ndarray, rotated: np.ndarray, sigmas
     return guess, bound[:, None]
 
 
+def apart(rows: np.ndarray, cosine: float) -> np.ndarray:
+    """The unit rows without those that have ``cosine`` or more with one kept before them."""
+    nearest, kept = np.full(len(rows), -2.0), []
+    for k in range(len(rows)):
+        if nearest[k] < cosine:
+            kept.append(k)
+            nearest = np.maximum(nearest, rows @ rows[k])
+    return rows[kept]
+
+
 def _dealt(pivots, probes: int):
     """Each vector once for its own cell and once for every cell it visits."""
 
@@ -128,7 +138,7 @@ def near_duplicate_vectors(
     without ``vec_id`` comes back unlinked, with a null component.
 
     The pivots are a sample of at most 4096 vectors, and about the square root of the table's
-    size.  Cells are compared in blocks of ``block`` vectors, so a crowded cell is many tasks.
+    size, without those that lie close to another one.  Cells are compared in blocks of ``block`` vectors, so a crowded cell is many tasks.
     """
     spark = vectors.sparkSession
     folder = new_run_path(spark, "vector-links")
@@ -149,7 +159,10 @@ def near_duplicate_vectors(
     total = distinct.count()
     wanted = max(1, min(MAX_PIVOTS, int(total**0.5)))
     sample = distinct.select("embedding", F.xxhash64("vec_id").alias("h")).orderBy("h").limit(wanted).toPandas()
-    pivots = spark.sparkContext.broadcast(unit_rows(sample["embedding"]).astype(np.float32))
+    # Vectors linked with the same one are at most twice the threshold's angle apart.  One pivot
+    # for all of them keeps a large group in one cell, where each member meets all others.
+    thinned = apart(unit_rows(sample["embedding"]), 2 * threshold**2 - 1)
+    pivots = spark.sparkContext.broadcast(thinned.astype(np.float32))
     dealt = materialize(
         distinct.mapInPandas(_dealt(pivots, probes), "embedding array<double>, vec_id long, copies long, home int, visits array<int>"),
         f"{folder}/dealt",

@@ -37,5 +37,16 @@ def test_links_and_groups_against_all_pairs(spark):
     assert found[None].component_id is None
 
 
+def test_all_links_inside_a_large_group_are_counted(spark):
+    draw = np.random.default_rng(2)
+    base = draw.standard_normal((4000, 32))
+    vectors = np.concatenate([base, base[:1] + 0.25 * np.linalg.norm(base[0]) * draw.standard_normal((2000, 32)) / 32**0.5])
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = int((unit @ unit.T >= 0.9).sum()) - len(vectors)
+    got = sum(r.n_links for r in near_duplicate_vectors(frame).collect())
+    assert 0.999 * links <= got <= links
+
+
 def test_empty_table(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
