@@ -58,17 +58,21 @@ def apart(rows: np.ndarray, cosine: float) -> np.ndarray:
 
 
 def _dealt(pivots, probes: int):
-    """Each vector once for its own cell and once for every cell it visits."""
+    """Each vector with its own cell and the cells it visits, all of them for vectors of its size."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 2048):
-                rows = batch.iloc[at : at + 2048]
-                near = unit_rows(rows["embedding"]).astype(np.float32) @ pivots.value.T
-                count = min(probes, near.shape[1])
-                visits = np.argpartition(-near, count - 1, 1)[:, :count].astype(np.int32)
-                home = near.argmax(1).astype(np.int32)
-                yield rows.assign(home=home, visits=list(visits))
+            for size, alike in batch.groupby(batch["embedding"].map(len)):
+                if size not in pivots.value:  # the only vector of its size
+                    continue
+                first, own = pivots.value[size]
+                for at in range(0, len(alike), 2048):
+                    rows = alike.iloc[at : at + 2048]
+                    near = unit_rows(rows["embedding"]).astype(np.float32) @ own.T
+                    count = min(probes, near.shape[1])
+                    visits = (first + np.argpartition(-near, count - 1, 1)[:, :count]).astype(np.int32)
+                    home = (first + near.argmax(1)).astype(np.int32)
+                    yield rows.assign(home=home, visits=list(visits))
 
     return run
 
@@ -134,11 +138,11 @@ def near_duplicate_vectors(
     No pair below the threshold is linked.  A pair above it is found if one of the two is at
     home in one of the ``probes`` cells nearest to the other.  Equal vectors are compared as
     one and always linked.  A vector that is null, empty, zero or holds null or non-finite
-    components, or whose size is not the table's most common one, links with nothing.  A row
+    components links with nothing, and vectors link only with others of their own size.  A row
     without ``vec_id`` comes back unlinked, with a null component.
 
-    The pivots are a sample of at most 4096 vectors, and about the square root of the table's
-    size, without those that lie close to another one.  Cells are compared in blocks of ``block`` vectors, so a crowded cell is many tasks.
+    The pivots for each size of vector are a sample of about 4096 vectors at most, and about the
+    square root of their number, without those that lie close to another one.  Cells are compared in blocks of ``block`` vectors, so a crowded cell is many tasks.
     """
     spark = vectors.sparkSession
     folder = new_run_path(spark, "vector-links")
@@ -148,21 +152,26 @@ def near_duplicate_vectors(
         & F.exists("embedding", lambda v: v != 0)
     )
     good = rows.where(F.col("vec_id").isNotNull() & sound)
-    width = good.groupBy(F.size("embedding").alias("w")).count().orderBy(F.desc("count"), "w").first()
     alone = lambda df: df.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
-    if width is None:
-        return alone(rows)
-    good = good.where(F.size("embedding") == width.w)
     distinct = good.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     distinct = materialize(distinct, f"{folder}/distinct")
 
-    total = distinct.count()
-    wanted = max(1, min(MAX_PIVOTS, int(total**0.5)))
-    sample = distinct.select("embedding", F.xxhash64("vec_id").alias("h")).orderBy("h").limit(wanted).toPandas()
+    sized = distinct.select("embedding", F.size("embedding").alias("size"), F.xxhash64("vec_id").alias("h"))
+    sizes = sized.groupBy("size").agg(F.count("*").alias("n"), F.min("h").alias("first")).where("n > 1")
+    lot = F.pmod("h", F.lit(1_000_003)) / 1_000_003
+    wanted = F.least(F.lit(MAX_PIVOTS), F.sqrt("n"))
+    sample = (
+        sized.join(F.broadcast(sizes), "size").where((F.col("h") == F.col("first")) | (lot * F.col("n") < wanted))
+        .select("embedding", "size", "h").toPandas().sort_values("h")
+    )
     # Vectors linked with the same one are at most twice the threshold's angle apart.  One pivot
     # for all of them keeps a large group in one cell, where each member meets all others.
-    thinned = apart(unit_rows(sample["embedding"]), 2 * threshold**2 - 1)
-    pivots = spark.sparkContext.broadcast(thinned.astype(np.float32))
+    cells, count = {}, 0
+    for size, some in sample.groupby("size"):
+        thinned = apart(unit_rows(some["embedding"]), 2 * threshold**2 - 1)
+        cells[size] = count, thinned.astype(np.float32)
+        count += len(thinned)
+    pivots = spark.sparkContext.broadcast(cells)
     dealt = materialize(
         distinct.mapInPandas(_dealt(pivots, probes), "embedding array<double>, vec_id long, copies long, home int, visits array<int>"),
         f"{folder}/dealt",
@@ -193,5 +202,5 @@ def near_duplicate_vectors(
         .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
     )
     linked = good.join(classes, "embedding").select("vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
-    rest = rows.where(~F.coalesce(F.col("vec_id").isNotNull() & sound & (F.size("embedding") == width.w), F.lit(False)))
+    rest = rows.where(~F.coalesce(F.col("vec_id").isNotNull() & sound, F.lit(False)))
     return linked.union(alone(rest))
