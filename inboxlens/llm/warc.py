@@ -8,6 +8,8 @@ inside its range; it reads on past the end to finish the last one.
 from __future__ import annotations
 
 import base64
+import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -19,6 +21,7 @@ from inboxlens.llm.files import new_file, open_input, open_output
 
 MAGIC = b"\x1f\x8b\x08"
 READ_BYTES = 1 << 20
+PAGE_ID = re.compile(r"<urn:page:(-?\d+)>")
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
@@ -150,18 +153,28 @@ def records_in_range(file, start: int, end: int) -> Iterator[bytes]:
             window.drop(found + 1)
 
 
+def _hex_digest(value: str | None) -> str | None:
+    """A payload digest as written in a header; base-32 SHA-1 becomes hexadecimal, others stay as they are."""
+    name, _, digits = (value or "").partition(":")
+    if name.lower() == "sha1" and re.fullmatch("[A-Z2-7]{32}", digits):
+        return base64.b32decode(digits).hex()
+    return value
+
+
 def _parsed(record: bytes) -> tuple:
     head, _, block = record.partition(b"\r\n\r\n")
-    lines = (line.partition(": ") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
-    fields = {name.lower(): value for name, _, value in lines}
-    number = lambda name: int(fields[name][len("<urn:page:") : -1]) if name in fields else None
-    payload = block[: int(fields["content-length"])].partition(b"\r\n\r\n")[2]
-    digest = base64.b32decode(fields["warc-payload-digest"].removeprefix("sha1:")).hex()
-    kind = fields["warc-type"]
-    return (
-        number("warc-record-id"), fields.get("warc-target-uri"), kind, number("warc-refers-to"),
-        int(fields["x-payload-length"]), digest, payload if kind == "response" else None,
-    )
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    fields = {name.lower(): value.strip() for name, _, value in lines}
+    page = lambda name: int(m[1]) if (m := PAGE_ID.fullmatch(fields.get(name, ""))) else None
+    kind, payload = fields["warc-type"], block[: int(fields["content-length"])]
+    if kind == "revisit":  # only the headers tell of a payload that is stored elsewhere
+        length, digest, payload = fields.get("x-payload-length"), _hex_digest(fields.get("warc-payload-digest")), None
+        length = None if length is None else int(length)
+    else:
+        if fields.get("content-type", "").startswith("application/http"):
+            payload = payload.partition(b"\r\n\r\n")[2]
+        length, digest = len(payload), hashlib.sha1(payload).hexdigest()
+    return page("warc-record-id"), fields.get("warc-target-uri"), kind, page("warc-refers-to"), length, digest, payload
 
 
 COLUMNS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
@@ -171,7 +184,7 @@ def _reader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     names = [column.split()[0] for column in COLUMNS.split(", ")]
 
     def frame(rows: list[tuple]) -> pd.DataFrame:
-        return pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+        return pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "Int64"})
 
     for batch in batches:
         for path, start, end in zip(batch["path"], batch["start"], batch["end"]):
@@ -190,8 +203,9 @@ def read_warc(spark: SparkSession, archives: list[tuple[str, int]], split_bytes:
     """Reads archives, given with their sizes, in splits of about ``split_bytes``.
 
     Returns a row per record: ``page_id``, ``url``, ``record_type``, ``refers_to``,
-    ``payload_bytes`` and ``payload_digest`` (both of the full payload, also for revisits) and
-    ``payload`` (null for revisits).  Every record is read once, wherever the splits fall.
+    ``payload_bytes`` and ``payload_digest`` (both of the full payload) and ``payload`` (null for
+    revisits).  Size and digest are taken from the payload as read, and for revisits from the
+    record's headers, or null without these.  Ids of other writers are null.  Every record is read once, wherever the splits fall.
     """
     splits = [
         (path, start, min(start + split_bytes, size)) for path, size in archives for start in range(0, size, split_bytes)

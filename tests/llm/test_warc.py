@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 
+from inboxlens.llm.files import new_file, open_output
 from inboxlens.llm.warc import MAGIC, read_warc, write_warc
 from inboxlens.sources.storage import new_run_path
 
@@ -33,6 +34,28 @@ def test_gzip_magic_inside_a_record_is_no_record(spark):
     assert sorted(r.page_id for r in read_warc(spark, archives, 97).collect()) == list(range(1, 9))
 
 
+def test_payloads_are_measured_and_other_writers_records_accepted(spark):
+    # Made-up records: a response whose headers do not fit its shortened payload, and others without such headers.
+    http = "HTTP/1.1 200 OK\r\n\r\nshort"
+    records = [
+        ("response", f"Content-Type: application/http\r\nX-Payload-Length: 999\r\nWARC-Payload-Digest: sha1:{'A' * 32}\r\n", http),
+        ("warcinfo", "WARC-Record-ID: <urn:uuid:0b1e>\r\n", "software: x"),
+        ("revisit", "", ""),
+    ]
+    path = new_file(new_run_path(spark, "test-warc"), ".warc.gz")
+    data = b"".join(
+        gzip.compress(f"WARC/1.1\r\nWARC-Type: {kind}\r\n{more}Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode())
+        for kind, more, block in records
+    )
+    with open_output(path) as out:
+        out.write(data)
+    rows = {r.record_type: (r.page_id, r.payload_bytes, r.payload_digest) for r in read_warc(spark, [(path, len(data))]).collect()}
+    digest = lambda payload: hashlib.sha1(payload).hexdigest()
+    assert rows == {
+        "response": (None, 5, digest(b"short")), "warcinfo": (None, 11, digest(b"software: x")), "revisit": (None, None, None),
+    }
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_warc(spark, write_warc(pages, new_run_path(spark, "test-warc"))).count() == 0
