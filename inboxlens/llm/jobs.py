@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxlens.llm import binary_codes, chat_format, cotraining, decontaminate, ngram_join, segmentation, surrogates, token_files, url_trust, warc
-from inboxlens.sources.storage import new_run_path
+from inboxlens.llm import (
+    alignment, binary_codes, chat_format, collocations, cotraining, decontaminate, ngram_join, segmentation, surrogates, token_counts,
+    token_files, url_trust, warc,
+)
+from inboxlens.sources.storage import new_run_path, work_path
 from inboxlens.sources.tables import read_table
 
 ALLOWED_ADDRESSES = ("example.net/en/", "org/fr/")
@@ -80,3 +84,26 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages as web archives, read back: each record's type, payload size and digest."""
     archives = warc.write_warc(read_table(spark, data_dir, "pages"), new_run_path(spark, "archives"))
     return warc.read_warc(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def collocations_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two to four words that each language uses as if they were one word."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tokens of two tokenizers stand for each other in every document, and how usual that is."""
+    aligned = alignment.align_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    counted = alignment.with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, limit: int = 512) -> DataFrame:
+    """Every document's token count, and whether it exceeds a context of ``limit`` tokens.
+
+    Counts are kept for each data folder, so a later run encodes only what is new there.
+    """
+    cache = work_path(spark, "token-cache", hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:24])
+    counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), cache)
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
