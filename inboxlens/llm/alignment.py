@@ -9,6 +9,7 @@ tokens that both tokenizers spell completely.
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate, chain
@@ -27,29 +28,27 @@ SUMS = ["n_links", "n_best", "count_sum"]
 ALIGNED = "n_a long, n_b long, n_groups long, groups string, links array<long>, times array<int>"
 
 
-def shared_groups(a_ends: list[int], b_ends: list[int]) -> Iterator[tuple[int, int, int, int]]:
+def shared_groups(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int, int, int]]:
     """Groups ``(first a, end a, first b, end b)`` in order, for two ascending lists with one last end.
 
-    The search for a common end starts at the middle token of ``a`` and goes outward, each end
-    being looked up in ``b`` by bisection.
+    The cut is the first common end from the middle token of ``a`` on, or else the last one
+    before it; each end is looked up in ``b`` by bisection.
     """
-    waiting = [(0, len(a_ends), 0, len(b_ends))] if a_ends else []
+    groups, waiting = [], [(0, len(a_ends), 0, len(b_ends))] if a_ends else []
     while waiting:
-        a, a_to, b, b_to = waiting.pop()
-        middle, found = (a + a_to - 1) // 2, None
-        for step in range((a_to - a) // 2 + 1 if a_to - a > 1 and b_to - b > 1 else 0):
-            for at in {middle - step, middle + step}:
-                if a <= at < a_to - 1:
-                    to = bisect_left(b_ends, a_ends[at], b, b_to)
-                    if b_ends[to] == a_ends[at]:
-                        found = at + 1, to + 1
-                        break
-            if found:
-                break
-        if found:
-            waiting += [(found[0], a_to, found[1], b_to), (a, found[0], b, found[1])]
+        a, a_to, b, b_to = group = waiting.pop()
+        if a_to - a > 1 and b_to - b > 1:
+            middle = (a + a_to - 1) // 2
+            for at in chain(range(middle, a_to - 1), range(middle - 1, a - 1, -1)):
+                to = bisect_left(b_ends, a_ends[at], b, b_to)
+                if b_ends[to] == a_ends[at]:
+                    waiting += (at + 1, a_to, to + 1, b_to), (a, at + 1, b, to + 1)
+                    break
+            else:
+                groups.append(group)
         else:
-            yield a, a_to, b, b_to
+            groups.append(group)
+    return groups
 
 
 def overlaps(a_ends: list[int], b_ends: list[int], group: tuple[int, int, int, int]) -> Iterator[tuple[int, int]]:
@@ -109,14 +108,20 @@ class Aligner:
             yield self._aligned(text.encode(), a, b or alone)
 
     def _aligned(self, text: bytes, a: list[int], b: list[int]) -> Aligned | None:
-        a_parts, b_parts = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i in b]
-        if b"".join(a_parts) != text or b"".join(b_parts) != text:
+        a_parts, b_parts = [*map(self.a_bytes.get, a)], [*map(self.b_bytes.__getitem__, b)]
+        if None in a_parts or b"".join(a_parts) != text or b"".join(b_parts) != text:
             return None
         a_ends, b_ends = [*accumulate(map(len, a_parts))], [*accumulate(map(len, b_parts))]
-        groups = [*shared_groups(a_ends, b_ends)]
-        shown = ";".join(f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}" for i, j, k, m in groups)
-        links = [a[i] << 32 | b[k] for group in groups for i, k in overlaps(a_ends, b_ends, group)]
-        return Aligned(len(a), len(b), len(groups), shown, np.array(links, np.int64).tobytes())
+        groups, shown, links = shared_groups(a_ends, b_ends), [], array("q")
+        for group in groups:
+            i, j, k, m = group
+            if j - i == m - k == 1:
+                shown.append(f"{a[i]}|{b[k]}")
+                links.append(a[i] << 32 | b[k])
+            else:
+                shown.append(f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}")
+                links.extend([a[x] << 32 | b[y] for x, y in overlaps(a_ends, b_ends, group)])
+        return Aligned(len(a), len(b), len(groups), ";".join(shown), links.tobytes())
 
     def align(self, texts: list[str]) -> Iterator[Aligned]:
         """Aligns whole texts with a blank in front; empty ones and those not given back have no tokens."""

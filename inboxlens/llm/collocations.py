@@ -13,6 +13,7 @@ everywhere, and so are right too.
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -97,7 +98,7 @@ def _counted(lang: str, texts: list[bytes], known: np.ndarray, before: np.ndarra
 
 def _counter(known, before, longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = [None if bits is None else np.frombuffer(bits.value, np.uint8) for bits in (known, before)]
+        filters = [None if bits is None else np.frombuffer(zlib.decompress(bits.value), np.uint8) for bits in (known, before)]
         waiting, size = defaultdict(list), 0
 
         def count() -> Iterator[pa.RecordBatch]:
@@ -164,9 +165,11 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int, folder: str, pr
     often = (F.col("occurrences") >= least) | (F.col("words") == 0)
     bits, before, found = np.zeros(FILTER_BYTES, np.uint8) if proposed is None else phrase_filter(proposed), None, []
     while True:
-        known = texts.sparkSession.sparkContext.broadcast(bits.tobytes())
+        known = texts.sparkSession.sparkContext.broadcast(zlib.compress(bits.tobytes(), 1))
         found.append(materialize(count_phrases(texts, longest, known, before).where(often), f"{folder}/{len(found)}"))
         grown = bits | phrase_filter(found[-1].where(F.col("words").between(1, longest - 1)))
+        if before:
+            before.destroy()  # what it was needed for has been written
         if (grown == bits).all():
             return reduce(DataFrame.union, found)
         bits, before = grown, known

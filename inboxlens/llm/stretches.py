@@ -15,7 +15,7 @@ import pyarrow as pa
 
 # Characters held at once, and stretches remembered by a task before it starts anew.
 CHARACTERS = 2_000_000
-STRETCHES_KEPT = 400_000
+STRETCHES_KEPT = 1_000_000
 
 cut = re.compile(r"(?<=\S)(?= )").split
 
