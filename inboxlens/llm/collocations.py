@@ -31,7 +31,7 @@ from inboxlens.sources.storage import materialize, new_run_path
 END = b"\xff"
 ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", END * 10)
 # Text bytes whose phrases a task counts together.
-SLICE = 8_000_000
+SLICE = 6_000_000
 FILTER_BYTES = 1 << 24
 BLOCK_BYTES = 1 << 13
 OCCURRENCES = "lang string, phrase string, words int, occurrences long"
@@ -57,13 +57,26 @@ def _inside(bits: np.ndarray, lang: str, phrases: np.ndarray) -> np.ndarray:
     return (held[0] & held[1]).astype(bool)
 
 
+def _near_new_parts(lang: str, hashes: np.ndarray, new: np.ndarray, known: np.ndarray, before: np.ndarray, longest: int) -> np.ndarray:
+    """Which words may belong to a phrase with a part that is ``known`` only now; ``new`` words are."""
+    near, run = new.copy(), hashes
+    for length in range(2, longest):
+        run = mix(run[:-1] + hashes[length - 1 :], length)
+        near[: len(run)] |= _inside(known, lang, run) & ~_inside(before, lang, run)
+    grown = near.copy()
+    for step in range(1, longest):
+        grown[step:] |= near[:-step]
+        grown[:-step] |= near[step:]
+    return grown
+
+
 def _counted(lang: str, texts: list[bytes], known: np.ndarray, before: np.ndarray | None, longest: int) -> Iterator[tuple[list, int, np.ndarray]]:
     """Phrases, their length and counts in some texts of one language.
 
     These are all words and the phrases whose both parts are ``known``; or, if other parts were
     known ``before``, only the phrases that were not counted with those.
     """
-    words = [word for text in texts for word in (*split_words(text), END)]
+    words = split_words(END.join([*texts, b""]))
     numbers: dict[bytes, int] = defaultdict()
     numbers.default_factory = numbers.__len__
     ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
@@ -79,6 +92,8 @@ def _counted(lang: str, texts: list[bytes], known: np.ndarray, before: np.ndarra
     # For the phrase at each place: its number among the distinct ones, and whether it is a part to build on.
     own, hashed = ids, hashes
     usable, old = inside(known, hashes)[ids] & is_word, inside(before, hashes)[ids] & is_word
+    if before is not None:
+        usable &= _near_new_parts(lang, hashes[ids], usable & ~old, known, before, longest)
     for length in range(2, longest + 1):
         starts = np.flatnonzero(usable[:-1] & usable[1:])
         if not len(starts):
@@ -128,12 +143,14 @@ def count_phrases(texts: DataFrame, longest: int, known, before=None) -> DataFra
 
 def _bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        places = []
-        for lang, phrase in zip(batch.column("lang").to_pylist(), batch.column("phrase").to_pylist()):
-            words = _hashes(phrase.encode().split(b" "))
-            run = reduce(lambda held, at: mix(held + words[at : at + 1], at + 1), range(1, len(words)), words[:1])
-            places += [int(at[0]) for at in _places(lang, run)]
-        yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64())], ["place"])
+        alike = defaultdict(list)
+        for lang, phrase in zip(batch.column("lang").to_pylist(), batch.column("phrase").cast(pa.binary()).to_pylist()):
+            words = phrase.split(b" ")
+            alike[lang, len(words)].append(words)
+        for (lang, length), phrases in alike.items():
+            first, *others = map(_hashes, zip(*phrases))
+            run = reduce(lambda held, at: mix(held + others[at - 2], at), range(2, length + 1), first)
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(_places(lang, run)).astype(np.int64))], ["place"])
 
 
 def phrase_filter(phrases: DataFrame) -> np.ndarray:
@@ -233,8 +250,8 @@ def mine_collocations(
     """
     folder = new_run_path(docs.sparkSession, "collocations")
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")).where(F.length("text") > 0)
-    # A third of what is to be expected in the sample, so that it misses few frequent phrases.
-    sample = frequent_phrases(texts.sample(share, seed=11), max(1, int(least * share / 3)), longest - 1, f"{folder}/sample")
+    # Half of what is to be expected in the sample, so that it misses few frequent phrases.
+    sample = frequent_phrases(texts.sample(share, seed=11), max(1, int(least * share / 2)), longest - 1, f"{folder}/sample")
     counts = frequent_phrases(texts, least, longest, f"{folder}/counts", sample.where("words > 0"))
     phrases = independent_phrases(materialize(scored_phrases(counts, longest), f"{folder}/scores"), percent)
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
