@@ -1,90 +1,132 @@
 """Quality and toxicity of documents from two views that teach each other.
 
-One classifier sees the words of a text, the other its page metadata: language, source,
-length and layout.  Both start from the labelled documents.  In every round each one labels
-the unlabelled documents it is sure of, and the other one learns from them.  At last a held
-out part of the labels calibrates the two views against each other, and every document of
-the corpus is scored.
+One classifier sees the words of a text, the other its page metadata: language, source and
+length.  Both start from the labelled documents.  In every round each one scores all documents
+without a label, and the other one learns from those it is sure of.  At last a held out part of
+the labels calibrates the two views against each other, and every document is scored.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import math
+import re
+from collections.abc import Iterator
+from zlib import crc32
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, HashingTF, RegexTokenizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inboxlens.sources.storage import materialize, new_run_path
 
-LAYOUT = ["log_chars", "line_chars", "capitals", "digits", "marks", "distinct", "word_chars"]
-VIEWS = ("words_view", "page_view")
-TARGETS = ("quality", "toxic")
-WORD = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
-
-
-def with_views(docs: DataFrame, word_features: int = 1 << 16) -> DataFrame:
-    """Adds the two feature vectors to ``docs(text, lang, source)``; all of it runs in the JVM."""
-    filled = docs.withColumns({c: F.coalesce(c, F.lit("")) for c in ("text", "lang", "source")})
-    words = RegexTokenizer(inputCol="text", outputCol="words", gaps=False, pattern=WORD).transform(filled)
-    chars, count = F.greatest(F.length("text"), F.lit(1)), F.greatest(F.size("words"), F.lit(1))
-    laid_out = words.withColumns({
-        "log_chars": F.log1p(F.length("text")),
-        "line_chars": F.log1p(chars / (1 + F.regexp_count("text", F.lit("\n")))),
-        "capitals": F.regexp_count("text", F.lit(r"\p{Lu}")) / chars,
-        "digits": F.regexp_count("text", F.lit(r"\p{N}")) / chars,
-        "marks": F.regexp_count("text", F.lit(r"[^\p{L}\p{N}\s]")) / chars,
-        "distinct": F.size(F.array_distinct("words")) / count,
-        "word_chars": F.log1p(chars / count),
-        # Beginnings of words stand for all their endings in inflected languages.
-        "terms": F.concat("words", F.transform("words", lambda w: F.concat(F.lit("^"), F.left(w, F.lit(4))))),
-    })
-    stages = [
-        HashingTF(inputCol="terms", outputCol=VIEWS[0], numFeatures=word_features, binary=True),
-        FeatureHasher(inputCols=["lang", "source"], outputCol="origin", numFeatures=1 << 10),
-        VectorAssembler(inputCols=[*LAYOUT, "origin"], outputCol=VIEWS[1]),
-    ]
-    return PipelineModel(stages).transform(laid_out).drop("words", "terms", "origin", *LAYOUT)
-
-
-def _fit(rows: DataFrame, view: str, label: str):
-    """A sparse linear model; words keep their own scale, so that rare ones stay weak."""
-    words = view == VIEWS[0]
-    return LogisticRegression(
-        featuresCol=view, labelCol=label, weightCol="weight", rawPredictionCol="raw", probabilityCol="p", predictionCol="said",
-        regParam=5e-4, elasticNetParam=1.0 if words else 0.0, standardization=not words, maxIter=40, tol=1e-4,
-    ).fit(rows)
-
-
-def _margin(model, rows: DataFrame, name: str) -> DataFrame:
-    scored = model.transform(rows)
-    return scored.withColumn(name, vector_to_array("raw")[1]).drop("raw", "p", "said")
-
-
-def _cotrain(sample: DataFrame, target: str, rounds: int, sure: float):
-    """The two views' models for one target, and the model that combines their margins."""
-    known = sample.where(F.col(target).isNotNull()).withColumn("weight", F.lit(1.0))
-    train, held_out = known.where("not held_out"), known.where("held_out")
-    classes = {(r.held_out, r[target]) for r in known.select("held_out", target).distinct().collect()}
-    if len(classes) < 4:  # each part needs both classes
-        return None
-    pool = sample.where(F.col(target).isNull())
-    models = {view: _fit(train, view, target) for view in VIEWS}
-    for _ in range(rounds):
-        taught = {}
-        for teacher, learner in (VIEWS, VIEWS[::-1]):
-            odds = _margin(models[teacher], pool, "odds")
-            # A view that cannot tell the classes apart is never sure, and so teaches nothing.
-            confident = odds.where(F.abs("odds") >= sure).withColumn(target, (F.col("odds") > 0).cast("double")).withColumn("weight", F.lit(0.3))
-            taught[learner] = _fit(train.unionByName(confident.drop("odds")), learner, target)
-        models = taught
-    both = _margin(models[VIEWS[1]], _margin(models[VIEWS[0]], held_out, "a"), "b")
-    joined = VectorAssembler(inputCols=["a", "b"], outputCol="both")
-    blend = LogisticRegression(featuresCol="both", labelCol=target, regParam=1e-3).fit(joined.transform(both))
-    return models, blend
+VIEWS, TARGETS = ("words", "page"), ("quality", "toxic")
+FEATURES = 1 << 18
+PASSES = 12
+SCORES = "struct<" + ", ".join(f"{target}_{view}: double" for target in TARGETS for view in VIEWS) + ">"
+find_words, find_capitals = re.compile(r"[^\W_]+|[^\w\s]+").findall, re.compile("[A-Z]").findall
+
+
+class Numbers(dict):
+    """Feature numbers by a hash of the names, each name hashed once."""
+
+    def __init__(self, kind: str):
+        super().__init__()
+        self.kind = kind
+
+    def __missing__(self, name: str) -> int:
+        if len(self) > 500_000:
+            self.clear()
+        self[name] = crc32(f"{self.kind} {name}".encode("utf-8", "replace")) % FEATURES
+        return self[name]
+
+
+word_numbers, start_numbers, other_numbers = Numbers("word"), Numbers("start"), Numbers("")
+
+
+def features(view: str, text: str | None, lang: str | None, source: str | None) -> np.ndarray:
+    """The numbers of a document's features in one view; null counts as empty."""
+    if view == "page":
+        names = f"lang {lang or ''}", f"source {source or ''}", f"length {len(text or '').bit_length()}"
+        return np.unique([other_numbers[name] for name in names])
+    text = text or ""
+    all_words = find_words(text.lower())
+    words = {*all_words}
+    in_tenths = {
+        "distinct": len(words) / max(len(all_words), 1),
+        "letters": sum(map(str.isalpha, words)) / max(len(words), 1),
+        "numbers": sum(map(str.isdigit, words)) / max(len(words), 1),
+        "capitals": len(find_capitals(text)) / max(len(text), 1),
+        "word length": len(text) / max(len(all_words), 1) / 10,
+        "line length": math.log2(len(text) / (text.count("\n") + 1) + 1) / 10,
+        "repeats": math.log2(len(all_words) / max(len(words), 1) + 1) / 2,
+    }
+    # Beginnings of words stand for all their endings in inflected languages.
+    found = [*map(word_numbers.__getitem__, words), *map(start_numbers.__getitem__, {word[:4] for word in words})]
+    return np.unique(found + [other_numbers[f"{name} {10 * share:.0f}"] for name, share in in_tenths.items()])
+
+
+def fit(rows: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, rate: float = 1.0, sparsity: float = 5.0) -> np.ndarray:
+    """A sparse logistic model, fitted row by row; its last weight is the constant.
+
+    Each weight has its own rate, which falls as its feature is seen, and stays zero until the
+    evidence for it exceeds ``sparsity``.
+    """
+    pull, seen = np.zeros(FEATURES + 1), np.zeros(FEATURES + 1)
+    order = np.random.default_rng(7)
+    rows = [np.append(row, FEATURES) for row in rows]
+    for _ in range(PASSES):
+        for k in order.permutation(len(rows)):
+            own = rows[k]
+            p, s = pull[own], seen[own]
+            w = np.where(np.abs(p) > sparsity, (np.sign(p) * sparsity - p) * rate / (1 + np.sqrt(s)), 0)
+            step = (1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - labels[k]) * weights[k]
+            pull[own] = p + step - (np.sqrt(s + step * step) - np.sqrt(s)) / rate * w
+            seen[own] = s + step * step
+    return np.where(np.abs(pull) > sparsity, (np.sign(pull) * sparsity - pull) * rate / (1 + np.sqrt(seen)), 0)
+
+
+def _fit_group(rows: pd.DataFrame) -> pd.DataFrame:
+    target, view = rows["target"].iloc[0], rows["view"].iloc[0]
+    rows = rows.sort_values(["lot", "text"])
+    own = [features(view, *row) for row in zip(rows["text"], rows["lang"], rows["source"])]
+    model = fit(own, rows["label"].to_numpy(), rows["weight"].to_numpy()).astype("<f4")
+    return pd.DataFrame({"target": [target], "view": [view], "model": [model.tobytes()]})
+
+
+def fit_models(rows: DataFrame) -> dict[tuple[str, str], np.ndarray]:
+    """One model for each target and view in ``rows(target, view, label, weight, lot, text, lang, source)``.
+
+    Each is fitted by one task, so the number of rows must be bounded.
+    """
+    fitted = rows.groupBy("target", "view").applyInPandas(_fit_group, "target string, view string, model binary").collect()
+    return {(row.target, row.view): np.frombuffer(row.model, "<f4") for row in fitted}
+
+
+def scores(docs: DataFrame, models: dict[tuple[str, str], np.ndarray]) -> Column:
+    """The log odds of both targets in both views; 0 where there is no model."""
+    sent = docs.sparkSession.sparkContext.broadcast(models)
+
+    def run(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for row in zip(*batch):
+                own = {view: np.append(features(view, *row), FEATURES) for view in VIEWS}
+                found.append([float(sent.value[t, v][own[v]].sum()) if (t, v) in sent.value else 0.0 for t in TARGETS for v in VIEWS])
+            yield pd.DataFrame(found, columns=[f"{t}_{v}" for t in TARGETS for v in VIEWS])
+
+    run.__annotations__ = {"batches": Iterator[tuple[pd.Series, pd.Series, pd.Series]], "return": Iterator[pd.DataFrame]}
+    return F.pandas_udf(run, SCORES)("text", "lang", "source")
+
+
+def blend(odds: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Weights of both views and a constant that turn their log odds into calibrated ones."""
+    x, w = np.column_stack([np.clip(odds, -20, 20), np.ones(len(odds))]), np.zeros(odds.shape[1] + 1)
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        slope = x.T @ (p - labels) / len(x) + 1e-3 * w
+        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x / len(x) + 1e-3 * np.eye(len(w)), slope)
+    return w
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:
@@ -93,7 +135,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame
 
 
 def scored_rows(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 12_000, max_unlabelled: int = 8_000, rounds: int = 2, sure: float = 3.0
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 12_000, max_taught: int = 1_000, rounds: int = 2, sure: float = 3.0
 ) -> DataFrame:
     """Scores every row of ``docs(doc_id, text, lang, source)`` by co-trained classifiers.
 
@@ -102,46 +144,67 @@ def scored_rows(
     calibrated probabilities) and ``kept``: whether the document is more likely good than not
     and not toxic.
 
-    The models are fitted on ``max_labelled`` labels and about ``max_unlabelled`` further
-    documents, chosen by a hash of ``doc_id``; a fifth of the labels calibrates.  A target
-    without examples of both classes gets the share of its known labels everywhere, or no
-    objection at all without labels (quality 1, toxicity 0).  Null texts count as empty, a
-    null language or source as unknown.  Repeated rows come back as often as they came.
+    The models start from ``max_labelled`` labels, chosen by a hash of ``doc_id``; a fifth of
+    them calibrates.  In each round both views score all documents without a label.  Of those
+    that a view is sure of (log odds of ``sure`` or more), ``max_taught`` of each class, also
+    chosen by a hash, are taught to the other view.  These bounds hold for the rows that a model
+    is fitted on, never for those that are scored.
+
+    A target without examples of both classes gets the share of its known labels everywhere, or
+    no objection at all without labels (quality 1, toxicity 0).  Null texts count as empty, a
+    null language or source as unknown.  Repeated rows come back as often as they came; rows
+    without ``doc_id`` are scored but never learnt from.
     """
-    spark = docs.sparkSession
-    folder = new_run_path(spark, "quality-views")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text", "lang", "source")
+    folder = new_run_path(docs.sparkSession, "quality-views")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang", "source")
     flag = lambda c: F.when(F.col(c).isin(0, 1), F.col(c).cast("double"))
     chosen = (
         labels.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(*(F.max(flag(c)).alias(c) for c in TARGETS)).orderBy(F.xxhash64("doc_id")).limit(max_labelled)
     )
-    chosen = materialize(chosen.withColumn("labelled", F.lit(True)), f"{folder}/labels")
-    total = max(rows.count(), 1)
-    lot = F.pmod(F.xxhash64("doc_id", F.lit("lot")), F.lit(1_000_000)) / 1_000_000
-    sample = (
-        rows.join(F.broadcast(chosen), "doc_id", "left")  # max_labelled rows of three numbers
-        .where(F.col("labelled") | (lot < max_unlabelled / total))
-        .withColumn("held_out", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(5)) == 0)
-    )
-    sample = materialize(with_views(sample).select(*VIEWS, *TARGETS, "held_out").repartition(8), f"{folder}/sample")
-
-    sample = sample.coalesce(4)  # small enough that an iteration is one stage of few tasks
-
-    scored, shares = with_views(rows), sample.agg(*(F.avg(c).alias(c) for c in TARGETS)).first()
-    with ThreadPoolExecutor(len(TARGETS)) as pool:
-        outcomes = list(pool.map(lambda target: _cotrain(sample, target, rounds, sure), TARGETS))
-    for target, none, fitted in zip(TARGETS, (1.0, 0.0), outcomes):
-        if fitted is None:
-            share = none if shares[target] is None else shares[target]
-            scored = scored.withColumn(f"p_{target}", F.lit(share))
+    chosen = materialize(chosen.withColumn("held_out", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(5)) == 0), f"{folder}/labels")
+    known = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])  # three numbers for each of max_labelled rows
+    known = materialize(known.withColumn("lot", F.xxhash64("doc_id")), f"{folder}/known")
+
+    classes = {(r.held_out, t, r[t]) for r in known.select("held_out", *TARGETS).distinct().collect() for t in TARGETS}
+    taught_targets = [t for t in TARGETS if all((part, t, label) in classes for part in (True, False) for label in (0.0, 1.0))]
+    columns = ["target", "view", "label", "weight", "lot", "text", "lang", "source"]
+    each = lambda items: F.explode(F.array(*map(F.lit, items)))
+    models, train = {}, None
+    if taught_targets:
+        train = known.where("not held_out").withColumn("target", each(taught_targets)).withColumn("view", each(VIEWS))
+        train = train.withColumn("label", F.when(F.col("target") == TARGETS[0], F.col(TARGETS[0])).otherwise(F.col(TARGETS[1])))
+        train = train.where("label is not null").withColumn("weight", F.lit(1.0)).select(*columns)
+        models = fit_models(train)
+    for number in range(rounds if taught_targets else 0):
+        unknown = texts.where("doc_id is not null").join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_anti")
+        scored = unknown.select("doc_id", scores(unknown, models).alias("odds"))
+        lessons = F.array(*(
+            F.struct(F.lit(t).alias("target"), F.lit(learner).alias("view"), F.col(f"odds.{t}_{teacher}").alias("said"))
+            for t in taught_targets for teacher, learner in (VIEWS, VIEWS[::-1])
+        ))
+        sure_ones = scored.select("doc_id", F.inline(lessons)).where(F.abs("said") >= sure)
+        sure_ones = sure_ones.select("doc_id", "target", "view", (F.col("said") > 0).cast("double").alias("label"), F.xxhash64("doc_id", F.lit(number)).alias("lot"))
+        place = F.row_number().over(Window.partitionBy("target", "view", "label").orderBy("lot", "doc_id"))
+        lesson = materialize(sure_ones.withColumn("place", place).where(F.col("place") <= max_taught).drop("place"), f"{folder}/lesson-{number}")
+        # At most 8 times max_taught ids.
+        taught = texts.join(F.broadcast(lesson), "doc_id").dropDuplicates(["doc_id", "target", "view"]).withColumn("weight", F.lit(0.3))
+        models = fit_models(train.unionByName(taught.select(*columns)))
+
+    odds, shares = F.col("odds"), known.agg(*(F.avg(c).alias(c) for c in TARGETS)).first()
+    result = docs.select(F.struct("*").alias("row"), "text", "lang", "source")
+    result = result.select("row", scores(result, models).alias("odds")) if models else result
+    held_out = known.where("held_out")
+    held_out = held_out.select(*TARGETS, scores(held_out, models).alias("odds")).select(*TARGETS, "odds.*").toPandas() if models else None
+    for target, none in zip(TARGETS, (1.0, 0.0)):
+        if target not in taught_targets:
+            result = result.withColumn(f"p_{target}", F.lit(none if shares[target] is None else shares[target]))
             continue
-        models, blend = fitted
-        for view in VIEWS:
-            scored = _margin(models[view], scored, f"odds_{view}")
-        odds = sum((F.col(f"odds_{view}") * float(w) for view, w in zip(VIEWS, blend.coefficients)), F.lit(float(blend.intercept)))
-        scored = scored.withColumn(f"p_{target}", 1 / (1 + F.exp(-odds))).drop(*(f"odds_{view}" for view in VIEWS))
-    return scored.select(
+        own = held_out[held_out[target].notna()]
+        *weights, constant = blend(own[[f"{target}_{view}" for view in VIEWS]].to_numpy(), own[target].to_numpy()).tolist()
+        views = (F.greatest(F.lit(-20.0), F.least(F.lit(20.0), odds[f"{target}_{view}"])) * weight for view, weight in zip(VIEWS, weights))
+        result = result.withColumn(f"p_{target}", 1 / (1 + F.exp(-sum(views, F.lit(constant)))))
+    return result.select(
         "row", F.col("p_quality").alias("quality"), F.col("p_toxic").alias("toxicity"),
         ((F.col("p_quality") >= 0.5) & (F.col("p_toxic") < 0.5)).alias("kept"),
     )
