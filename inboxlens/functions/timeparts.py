@@ -19,3 +19,8 @@ def utc_hour_start(ts) -> Column:
     """The instant at which the UTC hour containing ``ts`` starts."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / MICROS_PER_HOUR) * MICROS_PER_HOUR)
+
+
+def utc_month(ts) -> Column:
+    """The first day of the UTC calendar month of an instant."""
+    return F.trunc(utc_day(ts), "month")

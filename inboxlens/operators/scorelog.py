@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inboxlens.functions.timeparts import utc_day
+from inboxlens.operators.ranking import exclusive_running_sums
 
 LOG_COLUMNS = ("request_id", "logged_at", "model_version", "status_code", "predicted_label",
                "probability", "threshold", "latency_ms", "segment")
@@ -96,3 +97,54 @@ def latency_percentiles(requests: DataFrame, accuracy: int = 10_000) -> DataFram
             F.col("_p")[2].cast("long").alias("p99_ms"),
         )
     )
+
+
+def judged_requests(requests: DataFrame, reports: DataFrame) -> DataFrame:
+    """Served scores with the outcome reported for them: ``model_version, probability, outcome``.
+
+    Of several reports with a verdict the latest counts, of equally late ones the higher label.
+    Choosing it is an aggregation, so repeated reports change nothing and collapse early.
+    """
+    verdict = F.max(F.struct("reported_at", "confirmed_label"))["confirmed_label"]
+    outcomes = reports.where("confirmed_label is not null").groupBy("request_id").agg(verdict.alias("outcome"))
+    served = requests.where("status_code = 200 and probability is not null")
+    return served.join(outcomes, "request_id").select("model_version", "probability", "outcome")
+
+
+def served_calibration(judged: DataFrame, bands: int = 10) -> DataFrame:
+    """Per model version and band of probability, the phishing rate against the mean probability.
+
+    ``calibration_error`` is the mean absolute gap of the version's bands, weighted by requests.
+    """
+    band = sum(((F.col("probability") >= k / bands).cast("int") for k in range(1, bands)), F.lit(0))
+    found = judged.groupBy("model_version", band.alias("band")).agg(
+        F.count("*").alias("requests"), F.avg("probability").alias("mean_probability"), F.avg("outcome").alias("phishing_rate"),
+    ).withColumn("gap", F.col("phishing_rate") - F.col("mean_probability"))
+    version = Window.partitionBy("model_version")  # a row for each band
+    error = F.sum(F.abs("gap") * F.col("requests")).over(version) / F.sum("requests").over(version)
+    return found.withColumn("calibration_error", error)
+
+
+def threshold_costs(judged: DataFrame, miss_cost: float = 1.0) -> DataFrame:
+    """What each served probability would have cost as threshold, per model version.
+
+    A false alarm costs 1, a missed phishing email ``miss_cost``.  ``cheapest`` marks the lowest
+    cost of a version, of equal ones the highest threshold.  Requests below a threshold come
+    from running sums over ranges of probabilities, so a busy version is not one task's work.
+    """
+    # Versions may be null, which a join would lose.
+    named = judged.withColumn("version", F.coalesce(F.concat(F.lit("v"), "model_version"), F.lit("")))
+    scores = named.groupBy("version", "model_version", F.col("probability").alias("threshold")).agg(
+        F.count_if(F.col("outcome") == 1).alias("bad"), F.count_if(F.col("outcome") == 0).alias("good"),
+    )
+    sums = exclusive_running_sums(scores, ["version"], "threshold", ["bad", "good"])
+    alarms, missed = F.col("good_total") - F.col("good_before"), F.col("bad_before")
+    costs = sums.select(
+        "version", "model_version", "threshold", (alarms + F.col("bad_total") - missed).alias("flagged"),
+        alarms.alias("false_positives"), missed.alias("false_negatives"),
+        F.try_divide(alarms.cast("double"), F.col("good_total").cast("double")).alias("false_positive_rate"),
+        F.try_divide(missed.cast("double"), F.col("bad_total").cast("double")).alias("false_negative_rate"),
+        (alarms + F.lit(float(miss_cost)) * missed).alias("cost"),
+    )
+    best = costs.groupBy("version").agg(F.max(F.struct(-F.col("cost"), F.col("threshold")))["threshold"].alias("best"))
+    return costs.join(best, "version").withColumn("cheapest", F.col("threshold") == F.col("best")).drop("version", "best")

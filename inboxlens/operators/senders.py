@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inboxlens.functions.text import strip_unicode_whitespace
@@ -71,3 +71,26 @@ def approx_distinct_senders(corpus: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("emails"),
         F.approx_count_distinct(sender_address("sender"), rsd).alias("distinct_senders"),
     )
+
+
+def domain_drift(corpus: DataFrame, domains: DataFrame) -> DataFrame:
+    """Each sender domain's share of the mail of every week, and how it changed.
+
+    Weeks begin on Monday, 00:00 UTC, by ``received_at``.  ``change`` compares with the calendar
+    week before, in which a domain without mail had a share of 0; ``is_new`` marks a domain's
+    first week.  Mail without a sender domain counts under ''.
+    """
+    week = F.trunc(utc_day("received_at"), "week").alias("week_start")
+    weekly = corpus.groupBy(week, F.coalesce(sender_domain("sender"), F.lit("")).alias("domain")).agg(F.count("*").alias("emails"))
+    listed = domain_segments(domains).where("domain <> ''")
+    weekly = weekly.join(listed, "domain", "left").withColumn("segment", F.coalesce("segment", F.lit(UNKNOWN)))
+    of_week = weekly.groupBy("week_start").agg(F.sum("emails").alias("all_emails"))
+    of_segment = weekly.groupBy("week_start", "segment").agg(F.sum("emails").alias("segment_emails"))
+    shares = weekly.join(of_week, "week_start").join(of_segment, ["week_start", "segment"]).withColumn("share", F.col("emails") / F.col("all_emails"))
+    # One row for each week that a domain sent mail in.
+    own = Window.partitionBy("domain").orderBy(F.unix_date("week_start"))
+    before = F.coalesce(F.sum("share").over(own.rangeBetween(-7, -7)), F.lit(0.0))
+    return shares.select(
+        "week_start", "domain", "segment", "emails", "share", (F.col("segment_emails") / F.col("all_emails")).alias("segment_share"),
+        (F.col("share") - before).alias("change"), (F.row_number().over(own) == 1).alias("is_new"),
+    )

@@ -30,11 +30,39 @@ FROM m LEFT JOIN d ON m.domain = d.domain GROUP BY 1
 """
 
 
+SENDER_DOMAIN_DRIFT_SQL = f"""
+WITH d AS (
+  SELECT regexp_replace(lower(regexp_replace(domain, {_WS}, '', 'g')), '\\.$', '') AS domain, min(segment) AS segment
+  FROM sender_domains GROUP BY 1),
+m AS (
+  SELECT CAST(date_trunc('week', CAST(timezone('UTC', received_at) AS DATE)) AS DATE) AS week_start,
+         coalesce(CASE WHEN strpos(sender, '@') > 0 THEN
+           regexp_replace(lower(regexp_replace(split_part(string_split(sender, '@')[-1], '>', 1), {_WS}, '', 'g')), '\\.$', '')
+         END, '') AS domain
+  FROM mail_corpus),
+w AS (
+  SELECT week_start, m.domain, CASE WHEN m.domain = '' THEN 'unknown' ELSE coalesce(any_value(d.segment), 'unknown') END AS segment, count(*) AS emails
+  FROM m LEFT JOIN d ON m.domain = d.domain GROUP BY 1, 2),
+s AS (
+  SELECT *, emails / sum(emails) OVER (PARTITION BY week_start) AS share,
+         sum(emails) OVER (PARTITION BY week_start, segment) / sum(emails) OVER (PARTITION BY week_start) AS segment_share
+  FROM w)
+SELECT s.week_start, s.domain, s.segment, s.emails, s.share, s.segment_share, s.share - coalesce(b.share, 0) AS change,
+       NOT EXISTS (SELECT 1 FROM w e WHERE e.domain = s.domain AND e.week_start < s.week_start) AS is_new
+FROM s LEFT JOIN s b ON b.domain = s.domain AND b.week_start = s.week_start - 7
+"""
+
+
 def label_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and phishing rate per sender segment ('unknown' for unlisted domains)."""
     return SD.label_rate_by_segment(corpus(spark, data_dir), read_table(spark, data_dir, "sender_domains"))
 
 
+def sender_domain_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly share of mail per sender domain and segment, and which domains are new."""
+    return SD.domain_drift(corpus(spark, data_dir), read_table(spark, data_dir, "sender_domains"))
+
+
 def approx_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emails and approximate distinct sender addresses per UTC day of arrival."""
     return SD.approx_distinct_senders(corpus(spark, data_dir))

@@ -25,8 +25,11 @@ def validate_stage(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ``<out>/quality_report`` (JSON, one record).  Nothing is written when a check fails.
     Returns the one-row report.
     """
-    out = out_dir or new_run_path(spark, "validate_stage")
-    df = corpus(spark, data_dir)
+    return save_validated(corpus(spark, data_dir), out_dir or new_run_path(spark, "validate_stage"))
+
+
+def save_validated(df: DataFrame, out: str) -> DataFrame:
+    """Checks ``df`` and saves it under ``out`` with its quality report, which is returned."""
     Q.check_schema(df)
     Q.check_labels(df)
     report = Q.quality_report(df)
@@ -45,11 +48,13 @@ def clean_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     and their mean token count all come from that stored grouping.  Writes
     ``<out>/clean`` (Parquet) and ``<out>/summary.json``; returns the clean table.
     """
-    out = out_dir or new_run_path(spark, "clean_stage")
-    groups = materialize(
-        CL.text_groups(cleaned(corpus(spark, data_dir)), ("label", "subject", "body_raw")),
-        f"{out}/text_groups",
-    )
+    return save_clean(corpus(spark, data_dir), out_dir or new_run_path(spark, "clean_stage"))
+
+
+def save_clean(df: DataFrame, out: str) -> DataFrame:
+    """Cleans the mail ``df`` and saves the clean table and its summary under ``out``."""
+    spark = df.sparkSession
+    groups = materialize(CL.text_groups(cleaned(df), ("label", "subject", "body_raw")), f"{out}/text_groups")
     clean = groups.where(F.length("clean_text") > 0).select(
         "email_id", "label", "subject", "body_raw", "clean_text"
     )

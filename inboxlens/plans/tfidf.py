@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inboxlens.functions.structural import FEATURES
+from inboxlens.functions.structural import FEATURES, feature_columns
 from inboxlens.operators import assemble as AS
 from inboxlens.operators import cleaning as CL
 from inboxlens.operators import correlation as CR
@@ -81,18 +81,44 @@ def build_features(spark: SparkSession, data_dir: str, out: str | None = None,
         vocab, settings = MD.load_vocabulary(spark, vocab_path)
         tf = TF.term_frequencies(surv, settings.stop_words, carry=("label",), ngram_max=settings.ngram_max)
     else:
-        settings = settings or TF.TfidfSettings()
-        settings.stop_words = stop_words(spark, data_dir)
-        settings.n_docs = n_docs
-        tf = TF.term_frequencies(surv, settings.stop_words, carry=("label",), ngram_max=settings.ngram_max)
-        fitted = TF.fit_vocabulary(TF.document_frequencies(tf), n_docs, settings)
-        vocab = materialize(fitted, f"{out}/vocabulary_fit")
-        if vocab.limit(1).count() == 0:
-            raise ValueError("the vocabulary is empty: no term meets the document-frequency bounds")
+        return _fitted_features(surv, n_docs, stop_words(spark, data_dir), settings or TF.TfidfSettings(), out)
+    weights = TF.tfidf_weights(tf, vocab, carry=("label",), sublinear=settings.sublinear_tf)
+    return FeatureBuild(surv, n_docs, settings, tf, vocab, weights, out)
+
+
+def _fitted_features(surv: DataFrame, n_docs: int, stops: list[str], settings: TF.TfidfSettings, out: str) -> FeatureBuild:
+    """Fits a vocabulary on stored survivors."""
+    settings.stop_words, settings.n_docs = stops, n_docs
+    tf = TF.term_frequencies(surv, stops, carry=("label",), ngram_max=settings.ngram_max)
+    vocab = materialize(TF.fit_vocabulary(TF.document_frequencies(tf), n_docs, settings), f"{out}/vocabulary_fit")
+    if vocab.limit(1).count() == 0:
+        raise ValueError("the vocabulary is empty: no term meets the document-frequency bounds")
     weights = TF.tfidf_weights(tf, vocab, carry=("label",), sublinear=settings.sublinear_tf)
     return FeatureBuild(surv, n_docs, settings, tf, vocab, weights, out)
 
 
+def features_of_clean(clean: DataFrame, stops: list[str], out: str, settings: TF.TfidfSettings | None = None) -> FeatureBuild:
+    """Features of a saved clean table, as ``clean_stage`` leaves it; nothing is cleaned again."""
+    surv = clean.select("email_id", "label", "clean_text", *feature_columns("subject", "body_raw"))
+    surv = materialize(surv, f"{out}/survivors")
+    return _fitted_features(surv, surv.count(), stops, settings or TF.TfidfSettings(), out)
+
+
+def save_features(fb: FeatureBuild) -> None:
+    """Saves weights and vocabulary beside the survivors, where ``load_features`` finds them."""
+    fb.stored_weights()
+    MD.save_vocabulary(fb.vocab, fb.settings, f"{fb.out}/model")
+
+
+def load_features(spark: SparkSession, out: str) -> FeatureBuild:
+    """The features saved under ``out``, without any text being read again."""
+    vocab, settings = MD.load_vocabulary(spark, f"{out}/model")
+    surv, weights = spark.read.parquet(f"{out}/survivors"), spark.read.parquet(f"{out}/weights")
+    fb = FeatureBuild(surv, settings.n_docs, settings, None, vocab, weights, out)
+    fb._stored_weights = weights
+    return fb
+
+
 def model_registry_path(spark: SparkSession, data_dir: str, *parts: str,
                         settings: TF.TfidfSettings | None = None) -> str:
     """A folder for artifacts fitted on this corpus, keyed by its files and the settings."""

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("mail_corpus", "incoming_mail", "score_log", "sender_domains", "stop_words", "model_versions")
+TABLES = ("mail_corpus", "incoming_mail", "score_log", "score_outcomes", "sender_domains", "stop_words", "model_versions")
 
 
 def duck(sql: str, data_dir: str) -> pd.DataFrame:

@@ -11,6 +11,9 @@ CASES = [
     ("score_log_rollup", PO.score_log_rollup, PO.SCORE_LOG_ROLLUP_SQL, ["day", "model_version"]),
     ("model_version_summary", PO.model_version_summary, PO.MODEL_VERSION_SUMMARY_SQL, ["model_version"]),
     ("score_drift_daily", PO.score_drift_daily, PO.SCORE_DRIFT_DAILY_SQL, ["day", "model_version"]),
+    ("served_calibration", PO.served_calibration, PO.SERVED_CALIBRATION_SQL, ["model_version", "band"]),
+    ("threshold_costs", PO.threshold_costs, PO.THRESHOLD_COSTS_SQL, ["model_version", "threshold"]),
+    ("sender_domain_drift", PC.sender_domain_drift, PC.SENDER_DOMAIN_DRIFT_SQL, ["week_start", "domain"]),
     ("label_rate_by_segment", PC.label_rate_by_segment, PC.LABEL_RATE_BY_SEGMENT_SQL, ["segment"]),
 ]
 
