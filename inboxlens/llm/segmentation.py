@@ -27,7 +27,7 @@ from inboxlens.llm.shingles import mix
 
 BLANK = "▁"
 # Characters whose lattices are held at once.
-CHARACTERS = 4_000_000
+CHARACTERS = 1_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
