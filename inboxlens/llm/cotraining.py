@@ -9,8 +9,8 @@ the labels calibrates the two views against each other, and every document is sc
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterator
+import string
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -22,48 +22,34 @@ from inboxlens.sources.storage import materialize, new_run_path
 
 VIEWS, TARGETS = ("words", "page"), ("quality", "toxic")
 FEATURES = 1 << 18
-PASSES = 12
+PASSES = 6
 SCORES = "struct<" + ", ".join(f"{target}_{view}: double" for target in TARGETS for view in VIEWS) + ">"
-find_words, find_capitals = re.compile(r"[^\W_]+|[^\w\s]+").findall, re.compile("[A-Z]").findall
+LETTERS = {"marks": string.punctuation.encode(), "capitals": string.ascii_uppercase.encode(), "digits": string.digits.encode()}
+BLANKED = bytes.maketrans(LETTERS["marks"], b" " * len(LETTERS["marks"]))
 
 
-class Numbers(dict):
-    """Feature numbers by a hash of the names, each name hashed once."""
-
-    def __init__(self, kind: str):
-        super().__init__()
-        self.kind = kind
-
-    def __missing__(self, name: str) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[name] = crc32(f"{self.kind} {name}".encode("utf-8", "replace")) % FEATURES
-        return self[name]
-
-
-word_numbers, start_numbers, other_numbers = Numbers("word"), Numbers("start"), Numbers("")
+def _numbers(names: Iterable[bytes], kind: int) -> np.ndarray:
+    """Feature numbers by a hash of the names; equal names of another ``kind`` get others."""
+    return np.array([*map(crc32, names)], np.int64) * (2 * kind + 1) // 7 % FEATURES
 
 
 def features(view: str, text: str | None, lang: str | None, source: str | None) -> np.ndarray:
     """The numbers of a document's features in one view; null counts as empty."""
     if view == "page":
         names = f"lang {lang or ''}", f"source {source or ''}", f"length {len(text or '').bit_length()}"
-        return np.unique([other_numbers[name] for name in names])
-    text = text or ""
-    all_words = find_words(text.lower())
-    words = {*all_words}
+        return np.unique(_numbers((name.encode("utf-8", "replace") for name in names), 0))
+    raw = (text or "").encode("utf-8", "replace")
+    all_words = raw.lower().translate(BLANKED).split()
+    words, size = {*all_words}, max(len(raw), 1)
     in_tenths = {
         "distinct": len(words) / max(len(all_words), 1),
-        "letters": sum(map(str.isalpha, words)) / max(len(words), 1),
-        "numbers": sum(map(str.isdigit, words)) / max(len(words), 1),
-        "capitals": len(find_capitals(text)) / max(len(text), 1),
-        "word length": len(text) / max(len(all_words), 1) / 10,
-        "line length": math.log2(len(text) / (text.count("\n") + 1) + 1) / 10,
         "repeats": math.log2(len(all_words) / max(len(words), 1) + 1) / 2,
-    }
+        "word length": size / max(len(all_words), 1) / 10,
+        "line length": math.log2(size / (raw.count(b"\n") + 1) + 1) / 10,
+    } | {name: math.sqrt(1 - len(raw.translate(None, letters)) / size) for name, letters in LETTERS.items()}
+    measured = [f"{name} {10 * share:.0f}".encode() for name, share in in_tenths.items()]
     # Beginnings of words stand for all their endings in inflected languages.
-    found = [*map(word_numbers.__getitem__, words), *map(start_numbers.__getitem__, {word[:4] for word in words})]
-    return np.unique(found + [other_numbers[f"{name} {10 * share:.0f}"] for name, share in in_tenths.items()])
+    return np.unique(np.concatenate([_numbers(words, 1), _numbers({word[:4] for word in words}, 2), _numbers(measured, 3)]))
 
 
 def fit(rows: list[np.ndarray], labels: np.ndarray, weights: np.ndarray, rate: float = 1.0, sparsity: float = 5.0) -> np.ndarray:
@@ -135,7 +121,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame
 
 
 def scored_rows(
-    docs: DataFrame, labels: DataFrame, max_labelled: int = 12_000, max_taught: int = 1_000, rounds: int = 2, sure: float = 3.0
+    docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_taught: int = 1_000, rounds: int = 2, sure: float = 3.0
 ) -> DataFrame:
     """Scores every row of ``docs(doc_id, text, lang, source)`` by co-trained classifiers.
 
