@@ -110,7 +110,7 @@ def _pairs(text: str | None, index, size: int, reach: int, min_score: float) ->
             yield from ((start, passage, int(k)) for k in some[enough])
 
 
-def _aligned(pairs: list[tuple], items: list[np.ndarray], ids: list[int | None]) -> pd.DataFrame:
+def _aligned(pairs: list[tuple], items: list[np.ndarray], ids: list[str | None]) -> pd.DataFrame:
     pairs = sorted(pairs, key=lambda pair: len(pair[2]))
     at, rows = 0, []
     while at < len(pairs):
@@ -124,8 +124,7 @@ def _aligned(pairs: list[tuple], items: list[np.ndarray], ids: list[int | None])
             for (doc_id, start, _, k), score, last in zip(some, best.tolist(), end.tolist())
         ]
         at = stop
-    found = pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "last_word"])
-    return found.astype({"doc_id": "Int64", "item_id": "Int64"})
+    return pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "last_word"])
 
 
 def _search(shared, size: int, reach: int, min_score: float):
@@ -133,7 +132,7 @@ def _search(shared, size: int, reach: int, min_score: float):
         ids, index = shared.value
         pairs, held = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 for start, passage, item in _pairs(text, index, size, reach, min_score):
                     pairs.append((doc_id, start, passage, item))
                     held += len(passage)
@@ -166,21 +165,22 @@ def find_contamination(
     is bounded whatever its size; each block is one pass over the documents.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Ids travel as text: pandas would round large ones beside a null.
+    texts = docs.select(F.col("doc_id").cast("long").cast("string").alias("doc_id"), "text")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
-    schema = "doc_id long, item_id long, score double, last_word long"
+    schema = "doc_id string, item_id string, score double, last_word long"
     found = spark.createDataFrame([], schema)
     blocks = -(-items.count() // items_at_once)
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).distinct().collect()
         own = [(row.item_id, row.text) for row in own if plain_words(row.text)]
         if own:
-            ids, index = [item_id for item_id, _ in own], _index([text for _, text in own], gram_words)
+            ids, index = [None if item_id is None else str(item_id) for item_id, _ in own], _index([text for _, text in own], gram_words)
             reach = max(map(len, index[0]))
             search = _search(spark.sparkContext.broadcast((ids, index)), gram_words, reach, min_score)
             found = found.union(texts.mapInPandas(search, schema))
     best = F.max_by(F.struct("score", "last_word"), F.struct("score", "last_word")).alias("best")
     return (
         found.where(F.col("score") >= min_score).groupBy("doc_id", "item_id").agg(best)
-        .select("doc_id", "item_id", "best.score", "best.last_word")
+        .select(F.col("doc_id").cast("long"), F.col("item_id").cast("long"), "best.score", "best.last_word")
     )

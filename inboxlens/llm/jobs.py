@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ ALLOWED_ADDRESSES = ("example.net/en/", "org/fr/")
 BLOCKED_ADDRESSES = ("net/", "example.com/de/")
 END_OF_DOCUMENT = 2
 SURROGATE_KEY = "spark.inboxlens.surrogateKey"
+DRAWN_KEY = secrets.token_hex(32)
 
 
 def tokenizer_file(name: str) -> str:
@@ -27,8 +29,8 @@ def tokenizer_file(name: str) -> str:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The secret behind surrogates; set your own where texts leave the house."""
-    return spark.conf.get(SURROGATE_KEY, "inboxlens")
+    """The secret behind surrogates: the one that the session names, else one drawn for this process."""
+    return spark.conf.get(SURROGATE_KEY, None) or DRAWN_KEY
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ def _profiles(shingle_words: int):
     def repeated(sets: dict[int, np.ndarray]) -> pd.DataFrame:
         tokens, copies = np.unique(np.concatenate(list(sets.values())), return_counts=True)
         shared = copies > 1
-        return pd.DataFrame({"token": tokens[shared].view(np.int64), "copies": copies[shared]})
+        return pd.DataFrame({"doc_id": None, "token": tokens[shared].view(np.int64), "copies": copies[shared]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: dict[int, np.ndarray] = {}
@@ -240,8 +240,10 @@ def ngram_jaccard_join(
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     keyed = texts.where("doc_id is not null")
 
-    schema = "doc_id long, n long, set_id long, token long, copies long"
-    profile = materialize(texts.mapInPandas(_profiles(shingle_words), schema), f"{folder}/profiles")
+    # Ids travel as text: pandas would round large ones beside a null.
+    schema = "doc_id string, n long, set_id long, token long, copies long"
+    profile = texts.withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(_profiles(shingle_words), schema)
+    profile = materialize(profile.withColumn("doc_id", F.col("doc_id").cast("long")), f"{folder}/profiles")
     rows = profile.where("token is null")
     total = rows.agg(F.sum("n")).first()[0] or 0
     common_tokens = (

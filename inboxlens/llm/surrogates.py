@@ -224,18 +224,17 @@ def _redrawn(mentions: DataFrame, key: str, folder: str) -> DataFrame:
         drawn = materialize(again.mapInPandas(_drawn(key), schema), f"{folder}/drawn-{step}")
 
 
-def _replaced(key: str, columns: list[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts, counts = [], []
-            for text, redrawn in zip(batch["text"], batch["_redrawn"]):
-                attempts = {(r["kind"], r["value"]): r["attempt"] for r in redrawn} if redrawn is not None else {}
-                new, count = (None, 0) if text is None else replace_entities(text, key, attempts)
-                texts.append(new)
-                counts.append(count)
-            yield batch.assign(text=texts, n_entities=counts)[columns]
+def _replaced(key: str):
+    """The new text and the number of replacements, from a text and its redrawn surrogates."""
 
-    return run
+    def run(texts: pd.Series, redrawn: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, own in zip(texts, redrawn):
+            attempts = {(r["kind"], r["value"]): r["attempt"] for r in own} if own is not None else {}
+            rows.append((None, 0) if text is None else replace_entities(text, key, attempts))
+        return pd.DataFrame(rows, columns=["text", "n_entities"])
+
+    return F.pandas_udf(run, "text string, n_entities int").asNondeterministic()  # so that it runs once a row
 
 
 def pseudonymize_documents(docs: DataFrame, key: str) -> DataFrame:
@@ -265,5 +264,6 @@ def pseudonymize_documents(docs: DataFrame, key: str) -> DataFrame:
             .agg(F.collect_set(F.struct("kind", "value", "attempt")).alias("_redrawn"))
         )
         ready = keyed.join(fixes, "_text_key", "left")
-    result = keyed.drop("_text_key").withColumn("n_entities", F.lit(0))
-    return ready.drop("_text_key").mapInPandas(_replaced(key, result.columns), result.schema)
+    # Only texts visit Python; all other columns stay as they are.
+    new = ready.withColumn("_new", _replaced(key)("text", "_redrawn"))
+    return new.withColumns({"text": F.col("_new.text"), "n_entities": F.col("_new.n_entities")}).select(*keyed.drop("_text_key").columns, "n_entities")

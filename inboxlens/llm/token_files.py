@@ -11,8 +11,10 @@ word and each document's id and length, so a reader can decode any block on its
 from __future__ import annotations
 
 import os
+import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -30,6 +32,12 @@ WORDS_KEPT = 1_000_000
 CHARACTERS = 2_000_000
 
 
+@cache
+def ends_in_letter(letter: str) -> bool:
+    """Whether a letter still ends in one as the tokenizer sees it; some, like İ, end in a mark then."""
+    return unicodedata.normalize("NFC", letter).lower()[-1:].isalpha()
+
+
 class WordEncoder:
     """Encodes texts by a tokenizer of separate words, each distinct word once."""
 
@@ -56,7 +64,7 @@ class WordEncoder:
             self.known = {}
         new = distinct - self.known.keys()
         # A full stop or comma after a letter is a token of its own: "end." is "end" and ".".
-        stems = {word: word[:-1] for word in new if word[-1:] in (".", ",") and word[-2:-1].isalpha()}
+        stems = {word: word[:-1] for word in new if word[-1:] in (".", ",") and ends_in_letter(word[-2:-1])}
         plain = [*((new - stems.keys()) | (set(stems.values()) - self.known.keys()) | ({".", ","} - self.known.keys()))]
         for word, found in zip(plain, self.tokenizer.encode_batch(plain, add_special_tokens=False)):
             self.known[word] = array("I", found.ids).tobytes()
@@ -121,6 +129,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     written = (
         rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+        .select(F.col("doc_id").cast("string").alias("doc_id"), "text")  # pandas would round large ids beside a null
         .mapInPandas(_writer(folder, tokenizer_file, end_id), "path string, first long, ids long").collect()
     )
     files, before = [], 0
@@ -164,8 +173,8 @@ def _reader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=["doc_id", "start", "ids"])
-    return frame.assign(doc_id=frame["doc_id"].astype("Int64"))
+    doc_ids, starts, ids = zip(*rows) if rows else ((), (), ())
+    return pd.DataFrame({"doc_id": pd.array(doc_ids, "Int64"), "start": pd.array(starts, "Int64"), "ids": pd.Series(ids, dtype="object")})
 
 
 def read_token_files(spark: SparkSession, files: list[tuple[str, int]]) -> DataFrame:

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from inboxlens.llm import simple8b
-from inboxlens.llm.token_files import read_token_files, write_token_files
+from inboxlens.llm.token_files import WordEncoder, read_token_files, write_token_files
 from inboxlens.sources.storage import new_run_path
 
 
@@ -40,3 +40,13 @@ def test_rows_without_id_come_first_and_empty_tables_work(spark, tokenizers):
     assert sorted((r.start, r.doc_id) for r in read_token_files(spark, files).collect()) == [(0, None), (2, 1), (4, 1)]
     none = write_token_files(docs.limit(0), new_run_path(spark, "test-tokens"), path, 2)
     assert read_token_files(spark, none).count() == 0
+
+
+def test_every_letter_before_a_full_stop_or_comma(tokenizers):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizers, "word_bpe_49k.json")
+    words = [f"a{letter}{mark}" for letter in map(chr, range(0x110000)) if letter.isalpha() for mark in ".,"]
+    whole = Tokenizer.from_file(path).encode_batch(words, add_special_tokens=False)
+    differ = [word for word, ids, found in zip(words, WordEncoder(path).encode(words), whole, strict=True) if ids.tolist() != found.ids]
+    assert differ == []
