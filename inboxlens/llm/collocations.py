@@ -2,9 +2,10 @@
 
 A sample of the documents proposes phrases.  A pass over all documents then counts them and
 their negative border exactly: the phrases that the sample missed although both parts of one
-word less were in it.  Frequent phrases of the border are misses of the sample; what they make
-possible is counted by a further pass, until a pass finds no more of them.  No frequent phrase
-can be missed, since its parts are frequent too.
+word less were in it.  Frequent phrases of the border are misses of the sample.  If there are any,
+a further pass counts every phrase around them that was not counted yet.  That closes the
+search: the parts of a frequent phrase are frequent too, so one that is still missing has a miss
+of the sample among its parts.
 
 The border is never listed.  A task counts a phrase where it occurs if both its parts are in a
 filter of fixed size; the phrases that the filter lets through by chance are counted as well,
@@ -14,7 +15,7 @@ everywhere, and so are right too.
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -57,43 +58,43 @@ def _inside(bits: np.ndarray, lang: str, phrases: np.ndarray) -> np.ndarray:
     return (held[0] & held[1]).astype(bool)
 
 
-def _near_new_parts(lang: str, hashes: np.ndarray, new: np.ndarray, known: np.ndarray, before: np.ndarray, longest: int) -> np.ndarray:
-    """Which words may belong to a phrase with a part that is ``known`` only now; ``new`` words are."""
-    near, run = new.copy(), hashes
-    for length in range(2, longest):
-        run = mix(run[:-1] + hashes[length - 1 :], length)
-        near[: len(run)] |= _inside(known, lang, run) & ~_inside(before, lang, run)
-    grown = near.copy()
-    for step in range(1, longest):
-        grown[step:] |= near[:-step]
-        grown[:-step] |= near[step:]
-    return grown
-
-
-def _counted(lang: str, texts: list[bytes], known: np.ndarray, before: np.ndarray | None, longest: int) -> Iterator[tuple[list, int, np.ndarray]]:
-    """Phrases, their length and counts in some texts of one language.
-
-    These are all words and the phrases whose both parts are ``known``; or, if other parts were
-    known ``before``, only the phrases that were not counted with those.
-    """
+def _around(lang: str, texts: list[bytes], known: np.ndarray, missed: np.ndarray, longest: int) -> Iterator[tuple[list, int, np.ndarray]]:
+    """Like ``_counted``, for the phrases that hold a ``missed`` part and lack a ``known`` one."""
+    words = split_words(END.join([*texts, b""]))
+    numbers: dict[bytes, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+    hashes = _hashes([*numbers])
+    single, within = hashes[ids], ids != numbers[END]
+    run, near = single, _inside(missed, lang, hashes)[ids]
+    for length in range(2, longest + 1):
+        # At each place: does the phrase lie within a piece, and does it hold a missed part?
+        within = within[:-1] & within[1:]
+        near = near[:-1] | near[1:]
+        starts = np.flatnonzero(within & near)
+        starts = starts[~(_inside(known, lang, run[starts]) & _inside(known, lang, run[starts + 1]))]
+        often = Counter(b" ".join(words[i : i + length]) for i in starts.tolist())
+        yield [*often], length, np.fromiter(often.values(), np.int64, len(often))
+        if length < longest:
+            run = mix(run[:-1] + single[length - 1 :], length)
+            near |= _inside(missed, lang, run)
+
+
+def _counted(lang: str, texts: list[bytes], known: np.ndarray, longest: int) -> Iterator[tuple[list, int, np.ndarray]]:
+    """All words of some texts of one language and the phrases whose both parts are ``known``, with counts."""
     words = split_words(END.join([*texts, b""]))
     numbers: dict[bytes, int] = defaultdict()
     numbers.default_factory = numbers.__len__
     ids = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
     names = [*numbers]
     hashes, is_word = _hashes(names), ids != numbers[END]
-    if before is None:
-        found = np.bincount(ids, minlength=len(names))
-        found[numbers[END]] = 0
-        yield [""], 0, np.array([found.sum()])
-        some = np.flatnonzero(found)
-        yield [names[i] for i in some], 1, found[some]
-    inside = lambda bits, runs: np.zeros(len(runs), bool) if bits is None else _inside(bits, lang, runs)
+    found = np.bincount(ids, minlength=len(names))
+    found[numbers[END]] = 0
+    yield [""], 0, np.array([found.sum()])
+    some = np.flatnonzero(found)
+    yield [names[i] for i in some], 1, found[some]
     # For the phrase at each place: its number among the distinct ones, and whether it is a part to build on.
-    own, hashed = ids, hashes
-    usable, old = inside(known, hashes)[ids] & is_word, inside(before, hashes)[ids] & is_word
-    if before is not None:
-        usable &= _near_new_parts(lang, hashes[ids], usable & ~old, known, before, longest)
+    own, hashed, usable = ids, hashes, _inside(known, lang, hashes)[ids] & is_word
     for length in range(2, longest + 1):
         starts = np.flatnonzero(usable[:-1] & usable[1:])
         if not len(starts):
@@ -101,24 +102,22 @@ def _counted(lang: str, texts: list[bytes], known: np.ndarray, before: np.ndarra
         pairs = own[starts] * len(names) + ids[starts + length - 1]
         _, first, back, often = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
         first = starts[first]
-        fresh = ~(old[first] & old[first + 1])
-        yield [b" ".join(words[i : i + length]) for i in first[fresh].tolist()], length, often[fresh]
-        runs = mix(hashed[own[first]] + hashes[ids[first + length - 1]], length)
-        here, hashed = np.full(len(ids) - length + 1, -1), runs
-        here[starts] = back
-        longer, held = np.zeros(len(here), bool), np.zeros(len(here), bool)
-        longer[starts], held[starts] = inside(known, runs)[back], (~fresh & inside(before, runs))[back]
-        own, usable, old = here, longer, held
+        yield [b" ".join(words[i : i + length]) for i in first.tolist()], length, often
+        if length == longest:
+            return
+        hashed = mix(hashed[own[first]] + hashes[ids[first + length - 1]], length)
+        own, usable = np.full(len(ids) - length + 1, -1), np.zeros(len(ids) - length + 1, bool)
+        own[starts], usable[starts] = back, _inside(known, lang, hashed)[back]
 
 
-def _counter(known, before, longest: int):
+def _counter(count_some, filters: list, longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = [None if bits is None else np.frombuffer(zlib.decompress(bits.value), np.uint8) for bits in (known, before)]
+        bits = [np.frombuffer(zlib.decompress(held.value), np.uint8) for held in filters]
         waiting, size = defaultdict(list), 0
 
         def count() -> Iterator[pa.RecordBatch]:
             for lang, texts in waiting.items():
-                for phrases, length, often in _counted(lang, texts, *filters, longest):
+                for phrases, length, often in count_some(lang, texts, *bits, longest):
                     columns = [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string())]
                     columns += [pa.array(np.full(len(phrases), length, np.int32)), pa.array(often.astype(np.int64))]
                     yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "occurrences"])
@@ -135,9 +134,10 @@ def _counter(known, before, longest: int):
     return run
 
 
-def count_phrases(texts: DataFrame, longest: int, known, before=None) -> DataFrame:
-    """Sums of ``_counted`` over ``texts(lang, text)``; the empty phrase counts the words of a language."""
-    found = texts.mapInArrow(_counter(known, before, longest), OCCURRENCES)
+def count_phrases(texts: DataFrame, longest: int, count_some, *filters: np.ndarray) -> DataFrame:
+    """Sums over ``texts(lang, text)`` of what ``count_some`` finds; the empty phrase counts the words of a language."""
+    sent = [texts.sparkSession.sparkContext.broadcast(zlib.compress(bits.tobytes(), 1)) for bits in filters]
+    found = texts.mapInArrow(_counter(count_some, sent, longest), OCCURRENCES)
     return found.groupBy("lang", "phrase", "words").agg(F.sum("occurrences").alias("occurrences"))
 
 
@@ -172,24 +172,29 @@ def phrase_filter(phrases: DataFrame) -> np.ndarray:
     return bits
 
 
-def frequent_phrases(texts: DataFrame, least: int, longest: int, folder: str, proposed: DataFrame | None = None) -> DataFrame:
+def proposed_phrases(sample: DataFrame, least: int, longest: int, folder: str) -> DataFrame:
+    """The words and phrases of up to ``longest`` words that occur ``least`` times in ``sample``, one length a pass."""
+    often = None
+    for length in range(1, longest + 1):
+        known = np.zeros(FILTER_BYTES, np.uint8) if often is None else phrase_filter(often)
+        counts = count_phrases(sample, length, _counted, known).where((F.col("occurrences") >= least) & (F.col("words") > 0))
+        often = materialize(counts.select("lang", "phrase"), f"{folder}/{length}")
+    return often
+
+
+def frequent_phrases(texts: DataFrame, least: int, longest: int, folder: str, proposed: DataFrame) -> DataFrame:
     """Exact counts of all phrases of ``texts(lang, text)`` that occur ``least`` times or more.
 
-    Passes go on until the frequent phrases found are all known as parts; the more of them are
-    ``proposed``, the fewer passes it takes.  Returns ``lang, phrase, words, occurrences``, and
-    for each language its number of words beside the empty phrase.
+    They don't depend on what is ``proposed``, only the time does.  Returns ``lang, phrase, words,
+    occurrences``, and for each language its number of words beside the empty phrase.
     """
-    often = (F.col("occurrences") >= least) | (F.col("words") == 0)
-    bits, before, found = np.zeros(FILTER_BYTES, np.uint8) if proposed is None else phrase_filter(proposed), None, []
-    while True:
-        known = texts.sparkSession.sparkContext.broadcast(zlib.compress(bits.tobytes(), 1))
-        found.append(materialize(count_phrases(texts, longest, known, before).where(often), f"{folder}/{len(found)}"))
-        grown = bits | phrase_filter(found[-1].where(F.col("words").between(1, longest - 1)))
-        if before:
-            before.destroy()  # what it was needed for has been written
-        if (grown == bits).all():
-            return reduce(DataFrame.union, found)
-        bits, before = grown, known
+    often, known = (F.col("occurrences") >= least) | (F.col("words") == 0), phrase_filter(proposed)
+    found = materialize(count_phrases(texts, longest, _counted, known).where(often), f"{folder}/proposed")
+    missed = found.where(F.col("words").between(1, longest - 1)).join(proposed, ["lang", "phrase"], "left_anti")
+    missed = phrase_filter(missed)
+    if not missed.any():
+        return found
+    return found.union(materialize(count_phrases(texts, longest, _around, known, missed).where(often), f"{folder}/missed"))
 
 
 def _parts(words: Column, longest: int) -> Column:
@@ -251,8 +256,8 @@ def mine_collocations(
     folder = new_run_path(docs.sparkSession, "collocations")
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")).where(F.length("text") > 0)
     # Half of what is to be expected in the sample, so that it misses few frequent phrases.
-    sample = frequent_phrases(texts.sample(share, seed=11), max(1, int(least * share / 2)), longest - 1, f"{folder}/sample")
-    counts = frequent_phrases(texts, least, longest, f"{folder}/counts", sample.where("words > 0"))
+    sample = proposed_phrases(texts.sample(share, seed=11), max(1, int(least * share / 2)), longest - 1, f"{folder}/sample")
+    counts = frequent_phrases(texts, least, longest, f"{folder}/counts", sample)
     phrases = independent_phrases(materialize(scored_phrases(counts, longest), f"{folder}/scores"), percent)
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     # The best of each part of a language, then the best of these.
