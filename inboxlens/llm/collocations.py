@@ -236,7 +236,7 @@ def independent_phrases(phrases: DataFrame, percent: int) -> DataFrame:
 
 
 def mine_collocations(
-    docs: DataFrame, least: int = 30, longest: int = 4, top: int = 2000, percent: int = 80, share: float = 0.25
+    docs: DataFrame, least: int = 30, longest: int = 4, top: int = 2000, percent: int = 80, share: float = 0.2
 ) -> DataFrame:
     """The ``top`` phrases of each language of ``docs(text, lang)`` whose words belong together.
 
