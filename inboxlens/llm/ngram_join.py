@@ -165,6 +165,7 @@ def ranked_tokens(tokens: DataFrame, percent: int) -> DataFrame:
     """
     spread = tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
     known = tokens.join(spread, "token").select("set_id", "n", "token", F.floor(F.log2("sets")).alias("rarity"))
+    known = known.repartition("set_id")  # before the orders' hashes are added to every row
     own = F.col("n") - F.count("*").over(Window.partitionBy("set_id"))
     places = [
         (own + F.row_number().over(Window.partitionBy("set_id").orderBy("rarity", F.xxhash64("token", F.lit(order)), "token"))).alias(f"place_{order}")
