@@ -92,13 +92,16 @@ def keep_first_summary(cleaned: DataFrame) -> DataFrame:
     ).select(ORDER_KEY, "label", "copies", "labels_differ")
 
 
-def keep_first_rows(cleaned: DataFrame, columns=("label", "subject", "body_raw")) -> DataFrame:
+def keep_first_rows(cleaned: DataFrame, columns=("label", "subject", "body_raw"), with_text: bool = True) -> DataFrame:
     """The surviving rows: per distinct non-empty clean_text, the lowest email_id with its
-    own values in ``columns``, even when copies carry other labels."""
+    own values in ``columns``, even when copies carry other labels.
+
+    Without ``with_text`` the texts are left out and never shuffled, only their digests.
+    """
     cols = [c for c in columns if c in cleaned.columns]
     first = F.min_by(F.struct(F.col(ORDER_KEY), *[F.col(c) for c in cols]), ORDER_KEY).alias("_first")
-    return _text_groups(cleaned, first).select(
-        *[F.col(f"_first.{c}").alias(c) for c in [ORDER_KEY, *cols]], "clean_text"
+    return _text_groups(cleaned, first, by_digest=not with_text).select(
+        *[F.col(f"_first.{c}").alias(c) for c in [ORDER_KEY, *cols]], *(["clean_text"] if with_text else [])
     )
 
 
@@ -140,19 +143,16 @@ def cleaning_funnel(cleaned: DataFrame) -> DataFrame:
     return funnel_from_groups(groups, F.col("_len") == 0)
 
 
-def token_counts(survivors: DataFrame) -> DataFrame:
-    return survivors.select(ORDER_KEY, F.size(F.split("clean_text", " ")).alias("tokens"))
-
+def avg_tokens(cleaned: DataFrame) -> DataFrame:
+    """Mean number of space-separated tokens per distinct non-empty clean_text (null when none)."""
+    tokens = F.max(F.size(F.split("clean_text", " "))).alias("tokens")
+    return _text_groups(cleaned, tokens, by_digest=True).agg(F.avg("tokens").cast("double").alias("avg_tokens"))
 
-def avg_tokens(survivors: DataFrame) -> DataFrame:
-    """Mean number of space-separated tokens per surviving email (null when none)."""
-    return token_counts(survivors).agg(F.avg("tokens").cast("double").alias("avg_tokens"))
 
+def preview(cleaned: DataFrame, chars: int = 160) -> DataFrame:
+    """The first ``chars`` characters of the non-empty text with the lowest email_id.
 
-def preview(survivors: DataFrame, chars: int = 160) -> DataFrame:
-    """The first ``chars`` characters of the survivor with the lowest email_id."""
-    return (
-        survivors.orderBy(ORDER_KEY)
-        .limit(1)
-        .select(ORDER_KEY, F.substring("clean_text", 1, chars).alias("preview"))
-    )
+    That email is the first of its text too, so it survives de-duplication, which is not run.
+    """
+    start = F.when(F.length("clean_text") > 0, F.struct(ORDER_KEY, F.substring("clean_text", 1, chars).alias("preview")))
+    return cleaned.agg(F.min(start).alias("_first")).where("_first is not null").select("_first.*")

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 from inboxlens.functions import text as TX
 from inboxlens.operators import cleaning as CL
-from inboxlens.plans.common import cleaned, corpus, survivors
+from inboxlens.plans.common import cleaned, corpus
 
 
 def _raw():
@@ -75,21 +74,12 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean number of words per surviving email after cleaning."""
-    return CL.avg_tokens(survivors(corpus(spark, data_dir), columns=()))
+    return CL.avg_tokens(cleaned(corpus(spark, data_dir)))
 
 
 def preview_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The start of the first surviving cleaned email."""
-    return CL.preview(survivors(corpus(spark, data_dir), columns=()))
-
-
-def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean corpus as the clean stage saves it (not written here)."""
-    return survivors(corpus(spark, data_dir), columns=("label", "subject", "body_raw")).select(
-        "email_id", "label", "subject", "body_raw", "clean_text"
-    )
-
-
+    return CL.preview(cleaned(corpus(spark, data_dir)))
 
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,12 @@ def cleaned(corpus_df: DataFrame, with_features: bool = False, extra=()) -> Data
     return df
 
 
-def survivors(corpus_df: DataFrame, columns=("label",), with_features: bool = False, extra=()) -> DataFrame:
-    """The clean corpus: one row per distinct non-empty clean_text, the lowest email_id."""
+def survivors(
+    corpus_df: DataFrame, columns=("label",), with_features: bool = False, extra=(), with_text: bool = True
+) -> DataFrame:
+    """The clean corpus: one row per distinct non-empty clean_text, the lowest email_id.
+
+    Jobs that do not read ``clean_text`` leave it out, so that no text is shuffled.
+    """
     cols = list(columns) + (list(FEATURES) if with_features else []) + list(extra)
-    return CL.keep_first_rows(cleaned(corpus_df, with_features, extra), cols)
+    return CL.keep_first_rows(cleaned(corpus_df, with_features, extra), cols, with_text)
