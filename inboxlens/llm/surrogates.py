@@ -1,9 +1,8 @@
 """Replaces personal data in texts by keyed surrogates of the same type and form.
 
-Found are e-mail addresses, IPv4 addresses, card, phone and social security numbers, secrets,
-and names of persons after a title or a known given name, with all mentions of these names in
-the same text.  The same original gets the same
-surrogate in every document, and different ones get different ones: surrogates that clash
+Found are e-mail and IP addresses, bank accounts (IBAN), card, phone and social security
+numbers, secrets, and names of persons after a title or a known given name, with all mentions
+of these names in the same text.  The same original gets the same surrogate in every document, and different ones get different ones: surrogates that clash
 with each other or with an original in the corpus are drawn again.
 """
 
@@ -12,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from hashlib import blake2b
+from ipaddress import AddressValueError, IPv6Address
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,6 +28,8 @@ NUMBER = re.compile(
     r"|(?P<card>(?<!\d)(?:\d{4}[ -]?){3}\d{1,7}(?!\d))"
     r"|(?P<phone>(?<!\d)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4})(?!\d))"
 )
+IPV6 = re.compile(r"(?<![\w:])(?=[a-fA-F:]*\d)[0-9a-fA-F]{1,4}:[0-9a-fA-F:]*:[0-9a-fA-F]{0,4}(?![\w:])")
+IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
 SECRET = re.compile(r"[=:]\s*[\"']?(?=[_+/.-]*[^\W_])([\w+/.-]{12,})")
 SECRET_NAME = re.compile(r"(?i)(?:token|secret|passw(?:or)?d|pwd|key)[\"']?\s*$")
 HEX = re.compile(r"(?<![0-9A-Za-z])[0-9a-fA-F]{32,}(?![0-9A-Za-z])")
@@ -49,6 +51,7 @@ SYLLABLES = {
 }
 ENDINGS = {("cyrillic", "f"): "ова", ("cyrillic", "m"): "ов", ("greek", "f"): "ου", ("greek", "m"): "ος"}
 TITLES = {"Mr": "m", "Mr.": "m", "Herr": "m", "Mrs": "f", "Mrs.": "f", "Ms": "f", "Ms.": "f", "Frau": "f", "Mme": "f", "Señora": "f", "Señor": "m"}
+TITLES |= dict.fromkeys(("Dr", "Dr.", "Prof", "Prof.", "Professor"), "unknown")
 GENDER_OF = {name: group for group, names in GIVEN_NAMES.items() for name in names}
 LEADS = frozenset(GENDER_OF) | frozenset(TITLES)
 NAME = r"[^\W\d_]+(?:-[^\W\d_]+)?"
@@ -96,6 +99,29 @@ def _persons(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
+def _iban_remainder(value: str) -> int:
+    """The remainder by 97 of an account number, which is 1 for a valid one."""
+    return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97
+
+
+def _accounts(text: str) -> Iterator[tuple[int, int, str]]:
+    for m in IBAN.finditer(text):
+        value = m[0]
+        while value and _iban_remainder(value.replace(" ", "")) != 1:
+            value = value.rpartition(" ")[0]  # the last group may be a word behind the number
+        if len(value) > 12:
+            yield m.start(), m.start() + len(value), "iban"
+
+
+def _ipv6(text: str) -> Iterator[tuple[int, int, str]]:
+    for m in IPV6.finditer(text):
+        try:
+            IPv6Address(m[0])
+        except AddressValueError:  # a time of day, for example
+            continue
+        yield m.start(), m.end(), "ipv6"
+
+
 def find_entities(text: str) -> list[tuple[int, int, str]]:
     """Start, end and kind of the personal data in a text, in order and without overlaps."""
     found = [(m.start(), m.end(), "email") for m in EMAIL.finditer(text)] if "@" in text else []
@@ -104,6 +130,9 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         found += [(m.start(), m.end(), m.lastgroup) for m in NUMBER.finditer(text, low, run.end() + 2) if m.end() <= run.end()]
     found += [(m.start(1), m.end(1), "secret") for m in SECRET.finditer(text) if SECRET_NAME.search(text, max(0, m.start() - 16), m.start())]
     found += [(m.start(), m.end(), "secret") for m in HEX.finditer(text)]
+    found += _accounts(text)
+    if "::" in text or text.count(":") > 6:
+        found += _ipv6(text)
     if any(lead in text for lead in LEADS):
         found += _persons(text)
     found.sort(key=lambda x: (x[0], -x[1]))
@@ -117,6 +146,10 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
 
 def canonical(kind: str, value: str) -> str:
     """What two mentions of the same thing have in common."""
+    if kind == "ipv6":
+        return IPv6Address(value).compressed
+    if kind == "iban":
+        return value.replace(" ", "")
     return value.lower() if kind in ("email", "secret") or kind.startswith("surname") else value if kind in ("ip", "given") else re.sub(r"\D", "", value)
 
 
@@ -150,6 +183,8 @@ def draw(kind: str, value: str, key: str, attempt: int = 0) -> str:
         return "".join(parts[next(draws) % len(parts)] for _ in range(4 + attempt)) + ending
     if kind == "ip":
         return ".".join(str(1 + next(draws) % 254) for _ in range(4))
+    if kind == "ipv6":  # in the range that is kept free for examples
+        return IPv6Address("2001:db8:" + ":".join(f"{next(draws):x}" for _ in range(6))).compressed
     letters = lambda text: "".join(
         str(next(draws) % 10) if c.isdigit() else chr(97 + next(draws) % 26) if c.isalpha() else c for c in text
     )
@@ -161,6 +196,9 @@ def draw(kind: str, value: str, key: str, attempt: int = 0) -> str:
         return f"{letters(name + 'x' * attempt)}@{label}.example.{top if top in ('com', 'net', 'org') else 'com'}"
     if kind == "secret":
         return "".join("0123456789abcdef"[next(draws) % 16] if c in "0123456789abcdef" else letters(c) for c in value + "0" * attempt)
+    if kind == "iban":
+        account = value[:2] + "00" + letters(value[4:].lower()).upper()
+        return f"{account[:2]}{98 - _iban_remainder(account):02}{account[4:]}"
     # Numbers keep their length as long as most of that length are free.
     digits = "".join(str(next(draws) % 10) for _ in range(len(value) + attempt // 8))
     if kind == "card" and _luhn(value) == 0:  # a valid check digit stays valid
@@ -173,6 +211,9 @@ def fitted(kind: str, surrogate: str, original: str) -> str:
     if kind in ("card", "phone", "ssn"):
         digits = iter(surrogate)
         return "".join(next(digits) if c.isdigit() else c for c in original) + "".join(digits)
+    if kind == "iban":
+        characters = iter(surrogate)
+        return "".join(c if c == " " else next(characters) for c in original)
     if original.isupper() and kind != "ip":
         return surrogate.upper()
     return surrogate.capitalize() if kind.startswith("surname") else surrogate

@@ -22,6 +22,7 @@ from inboxlens.llm.files import new_file, open_input, open_output
 MAGIC = b"\x1f\x8b\x08"
 READ_BYTES = 1 << 20
 PAGE_ID = re.compile(r"<urn:page:(-?\d+)>")
+RECORD_HEAD = re.compile(rb"WARC/\d+\.\d+\r\n(?:[^\r\n]+\r\n)*?(?i:content-length)[ \t]*:[ \t]*\d+[ \t]*\r\n")
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
@@ -114,13 +115,17 @@ class _Window:
 
 
 def _starts_record(window: _Window, offset: int) -> bool:
-    """Whether a gzip member whose content begins like a WARC record starts at ``offset``."""
-    while len(window.data) < offset + 512 and window.more():
-        pass
-    try:
-        return zlib.decompressobj(31).decompress(window.data[offset : offset + 512], 5) == b"WARC/"
-    except zlib.error:
-        return False
+    """Whether a gzip member that opens with the header of a WARC record starts at ``offset``."""
+    unpacker, head = zlib.decompressobj(31), b""
+    while b"\r\n\r\n" not in head and b"WARC/".startswith(head[:5]) and not unpacker.eof:
+        if offset >= len(window.data) and not window.more():
+            return False
+        try:
+            head += unpacker.decompress(window.data[offset : offset + 512])
+        except zlib.error:
+            return False
+        offset += 512
+    return RECORD_HEAD.match(head) is not None
 
 
 def _member(window: _Window) -> bytes:

@@ -24,6 +24,7 @@ def test_finds_full_names_and_their_later_mentions():
         '"Anna Smith"': ["Anna", "Smith"],
         "(John Smith)": ["John", "Smith"],
         "Name:Anna-Maria Smith": ["Anna", "Maria", "Smith"],
+        "Dr. Priya Raman and Professor Ann Lee . Raman left": ["Priya", "Raman", "Ann", "Lee", "Raman"],
     }
     for text, expected in names.items():
         assert [text[a:b] for a, b, _ in find_entities(text)] == expected
@@ -31,6 +32,23 @@ def test_finds_full_names_and_their_later_mentions():
     assert new[2].rstrip(".") == new[5] != "Smith"
 
 
+def test_accounts_and_long_addresses():
+    # Published sample account numbers, and addresses from the range for examples.
+    found = {
+        "pay DE89 3704 0044 0532 0130 00 WITH care": ["DE89 3704 0044 0532 0130 00"],
+        "GB82WEST12345698765432, not GB83WEST12345698": ["GB82WEST12345698765432"],
+        "from 2001:db8::8a2e:370:7334 or 2001:0DB8:0:0:0:0:0:1.": ["2001:db8::8a2e:370:7334", "2001:0DB8:0:0:0:0:0:1"],
+        "at 12:30:45 std::cout a::b 1:2:3:4:5:6:7:8:9": [],
+    }
+    for text, expected in found.items():
+        assert [text[a:b] for a, b, _ in find_entities(text)] == expected
+        new = replace_entities(text, "key", {})[0]
+        assert not any(value in new for value in expected) and len(find_entities(new)) == len(expected)
+    new = replace_entities("DE89 3704 0044 0532 0130 00 is DE89370400440532013000", "key", {})[0]
+    spaced, _, joined = new.partition(" is ")
+    assert spaced.replace(" ", "") == joined and spaced[:2] == "DE" and spaced[4] == " "
+
+
 def test_replacements_keep_form_and_coreference(spark):
     docs = spark.createDataFrame([(1, TEXT), (2, TEXT), (2, TEXT), (3, None), (4, ""), (None, "call 017-555-7713")], "doc_id long, text string")
     rows = pseudonymize_documents(docs.selectExpr("*", "9 as n_entities", "8 as value"), "key").collect()

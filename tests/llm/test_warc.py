@@ -26,12 +26,19 @@ def test_every_record_is_read_once_wherever_splits_fall(spark):
             assert row.payload == (None if revisit else payload)
 
 
-def test_gzip_magic_inside_a_record_is_no_record(spark):
-    # Made-up payload: a stored gzip member whose own bytes appear in the archive unpacked.
-    inner = gzip.compress(b"not a record").decode("latin-1")
-    pages = spark.createDataFrame([(k, "u", inner * k) for k in range(1, 9)], "page_id long, url string, html string")
-    archives = write_warc(pages.coalesce(1), new_run_path(spark, "test-warc"), level=0)
-    assert sorted(r.page_id for r in read_warc(spark, archives, 97).collect()) == list(range(1, 9))
+def test_gzip_members_inside_a_record_are_no_records(spark):
+    # Made-up payloads: gzip members, stored as they are, whose content is no record or only begins like one.
+    inner = gzip.compress(b"not a record") + gzip.compress(b"WARC/1.1 is a format.\r\n\r\n")
+    data = b"".join(
+        gzip.compress(f"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: {k * len(inner)}\r\n\r\n".encode() + k * inner + b"\r\n\r\n", 0)
+        for k in range(1, 9)
+    )
+    assert data.count(MAGIC) == 8 + 2 * sum(range(1, 9))
+    path = new_file(new_run_path(spark, "test-warc"), ".warc.gz")
+    with open_output(path) as out:
+        out.write(data)
+    for split in (97, 1000):
+        assert sorted(r.payload for r in read_warc(spark, [(path, len(data))], split).collect()) == [k * inner for k in range(1, 9)]
 
 
 def test_payloads_are_measured_and_other_writers_records_accepted(spark):
