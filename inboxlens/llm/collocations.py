@@ -32,7 +32,7 @@ from inboxlens.sources.storage import materialize, new_run_path
 END = b"\xff"
 ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", END * 10)
 # Text bytes whose phrases a task counts together.
-SLICE = 6_000_000
+SLICE = 3_000_000
 FILTER_BYTES = 1 << 24
 BLOCK_BYTES = 1 << 13
 OCCURRENCES = "lang string, phrase string, words int, occurrences long"
@@ -137,7 +137,8 @@ def _counter(count_some, filters: list, longest: int):
 def count_phrases(texts: DataFrame, longest: int, count_some, *filters: np.ndarray) -> DataFrame:
     """Sums over ``texts(lang, text)`` of what ``count_some`` finds; the empty phrase counts the words of a language."""
     sent = [texts.sparkSession.sparkContext.broadcast(zlib.compress(bits.tobytes(), 1)) for bits in filters]
-    found = texts.mapInArrow(_counter(count_some, sent, longest), OCCURRENCES)
+    # Tasks have merged what repeats, so rows are dealt out before Spark groups them, not after.
+    found = texts.mapInArrow(_counter(count_some, sent, longest), OCCURRENCES).repartition("lang", "phrase")
     return found.groupBy("lang", "phrase", "words").agg(F.sum("occurrences").alias("occurrences"))
 
 
