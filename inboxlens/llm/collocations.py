@@ -33,6 +33,8 @@ END = b"\xff"
 ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", END * 10)
 # Text bytes whose phrases a task counts together.
 SLICE = 3_000_000
+# Counts that a task hands to Spark at once.
+SENT_ROWS = 1 << 16
 FILTER_BYTES = 1 << 24
 BLOCK_BYTES = 1 << 13
 OCCURRENCES = "lang string, phrase string, words int, occurrences long"
@@ -120,7 +122,8 @@ def _counter(count_some, filters: list, longest: int):
                 for phrases, length, often in count_some(lang, texts, *bits, longest):
                     columns = [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string())]
                     columns += [pa.array(np.full(len(phrases), length, np.int32)), pa.array(often.astype(np.int64))]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "occurrences"])
+                    found = pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "occurrences"])
+                    yield from (found.slice(at, SENT_ROWS) for at in range(0, len(found), SENT_ROWS))
 
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
