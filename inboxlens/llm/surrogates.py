@@ -30,6 +30,7 @@ NUMBER = re.compile(
 )
 IPV6 = re.compile(r"(?<![\w:])(?=[a-fA-F:]*\d)[0-9a-fA-F]{1,4}:[0-9a-fA-F:]*:[0-9a-fA-F]{0,4}(?![\w:])")
 IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
+IBAN_CHECK = re.compile(r"\d\d(?<=[A-Z][A-Z]\d\d)")
 SECRET = re.compile(r"[=:]\s*[\"']?(?=[_+/.-]*[^\W_])([\w+/.-]{12,})")
 SECRET_NAME = re.compile(r"(?i)(?:token|secret|passw(?:or)?d|pwd|key)[\"']?\s*$")
 HEX = re.compile(r"(?<![0-9A-Za-z])[0-9a-fA-F]{32,}(?![0-9A-Za-z])")
@@ -105,8 +106,9 @@ def _iban_remainder(value: str) -> int:
 
 
 def _accounts(text: str) -> Iterator[tuple[int, int, str]]:
-    for m in IBAN.finditer(text):
-        value = m[0]
+    for check in IBAN_CHECK.finditer(text):  # much rarer than capitals
+        m = IBAN.match(text, check.start() - 2)
+        value = m[0] if m else ""
         while value and _iban_remainder(value.replace(" ", "")) != 1:
             value = value.rpartition(" ")[0]  # the last group may be a word behind the number
         if len(value) > 12:
