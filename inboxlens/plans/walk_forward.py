@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inboxlens.functions.structural import FEATURES
 from inboxlens.functions.timeparts import utc_day
 from inboxlens.operators import assemble as AS
 from inboxlens.operators import evaluate as EV
@@ -33,9 +34,9 @@ def _tested(clean: DataFrame, tf: DataFrame, by_quarter: DataFrame, quarter: dat
     if width == AS.OFFSET:
         return None
     carry = ("label", QUARTER)
-    weights = TF.tfidf_weights(tf.where(seen), vocab, carry=carry, sublinear=settings.sublinear_tf)
+    matrix = TF.with_tfidf(tf.where(seen), vocab, settings.sublinear_tf)
     basis = AS.structural_basis(clean.where(earlier))
-    AS.write_vectors(AS.sparse_vector_rows(clean.where(seen), weights, width, carry=carry, basis=basis), f"{out}/vectors")
+    AS.write_vectors(AS.sparse_vector_rows(matrix, "tfidf", width, carry=carry, basis=basis), f"{out}/vectors")
     vectors = AS.read_vectors(clean.sparkSession, f"{out}/vectors")
     tested = EV.predict(EV.fit_logistic(vectors.where(earlier)), vectors.where(F.col(QUARTER) == F.lit(quarter)))
     columns = EV.metric_columns()
@@ -54,8 +55,8 @@ def walk_forward_evaluation(spark: SparkSession, data_dir: str, out_dir: str | N
     clean = clean.where("label is not null and received_at is not null")
     clean = materialize(clean.withColumn(QUARTER, F.trunc(utc_day("received_at"), "quarter")), f"{out}/clean")
     stops = stop_words(spark, data_dir)
-    tf = materialize(TF.term_frequencies(clean, stops, carry=("label", QUARTER)), f"{out}/terms")
-    by_quarter = tf.groupBy(QUARTER, "term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
+    tf = materialize(TF.term_frequencies(clean, stops, carry=("label", QUARTER, *FEATURES)), f"{out}/terms")
+    by_quarter = tf.select(QUARTER, F.inline("terms")).groupBy(QUARTER, "term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
     by_quarter = materialize(by_quarter, f"{out}/frequencies")
 
     # One row for each quarter of the calendar that has mail.

@@ -81,3 +81,14 @@ def test_vocabulary_and_weights_whole_table(spark, sf001):
     assert set(got) == set(want)
     for k, v in want.items():
         assert got[k] == pytest.approx(v, rel=1e-9)
+
+
+def test_terms_are_weighted_where_their_email_lies(spark):
+    docs = spark.createDataFrame([(1, "aa bb aa"), (2, None), (3, "the"), (4, "bb cc")], "email_id long, clean_text string")
+    tf = TF.term_frequencies(docs, ["the"])
+    assert {r.email_id: {t.term: t.tf for t in r.terms} for r in tf.collect()} == {
+        1: {"aa": 2, "bb": 1, "aa bb": 1, "bb aa": 1}, 2: {}, 3: {}, 4: {"bb": 1, "cc": 1, "bb cc": 1}}
+    vocab = spark.createDataFrame([("aa", 0, 1.0), ("bb", 1, 1.0)], "term string, term_index int, idf double")
+    weights = TF.tfidf_weights(tf, vocab)
+    assert sorted((r.email_id, r.term_index) for r in weights.collect()) == [(1, 0), (1, 1), (4, 1)]
+    assert "hashpartitioning" not in weights._jdf.queryExecution().executedPlan().toString()
