@@ -177,8 +177,12 @@ def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per term: survivors containing it and its total count."""
-    surv = survivors(corpus(spark, data_dir), columns=())
+    """Per term: survivors containing it and its total count.
+
+    The survivors are stored first.  A task then counts the terms of one stretch of a file,
+    whose size is bounded, and not of a share of the corpus.
+    """
+    surv = materialize(survivors(corpus(spark, data_dir), columns=()), f"{new_run_path(spark, 'frequencies')}/survivors")
     return TF.document_frequencies(TF.term_frequencies(surv, stop_words(spark, data_dir)))
 
 

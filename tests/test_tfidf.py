@@ -92,3 +92,8 @@ def test_terms_are_weighted_where_their_email_lies(spark):
     weights = TF.tfidf_weights(tf, vocab)
     assert sorted((r.email_id, r.term_index) for r in weights.collect()) == [(1, 0), (1, 1), (4, 1)]
     assert "hashpartitioning" not in weights._jdf.queryExecution().executedPlan().toString()
+
+
+def test_document_frequencies_count_stored_texts(spark, sf0001):
+    plan = PT.document_frequencies(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1  # by term; the texts were grouped and stored before
