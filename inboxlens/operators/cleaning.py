@@ -1,9 +1,9 @@
 """Cleaning operators: filling, cleaning, dropping empties and keep-first de-duplication.
 
 De-duplication keeps, per distinct ``clean_text``, the row with the lowest ``email_id``.
-It is an aggregation, not a window: partial aggregation runs before the shuffle, so a
-text shared by a third of the corpus collapses to one row per map task instead of
-landing whole in one reduce task.
+It is an aggregation by the text's digest, not a window: partial aggregation runs before
+the shuffle, so a text shared by a third of the corpus collapses to one row per map task
+instead of landing whole in one reduce task.
 """
 
 from __future__ import annotations
@@ -63,16 +63,15 @@ def text_key(c="clean_text"):
     return F.unhex(F.sha2(F.col(c) if isinstance(c, str) else c, 256))
 
 
-def _text_groups(cleaned: DataFrame, *aggs, by_digest: bool = False) -> DataFrame:
-    """Groups every row by clean_text (or its digest) and keeps the non-empty texts.
+def _text_groups(cleaned: DataFrame, *aggs) -> DataFrame:
+    """Groups every row by the digest of its clean_text and keeps the non-empty texts.
 
     The emptiness test is made on an aggregate of the group rather than on the row, so
     the optimizer cannot push it below the cleaning projection, which would evaluate the
     cleaning chain (and its Python step) a second time for the filter.
     """
-    key = text_key().alias("_text_key") if by_digest else F.col("clean_text")
     return (
-        cleaned.groupBy(key)
+        cleaned.groupBy(text_key().alias("_text_key"))
         .agg(*aggs, F.max(F.length("clean_text")).alias("_len"))
         .where(F.col("_len") > 0)
         .drop("_len")
@@ -88,31 +87,36 @@ def keep_first_summary(cleaned: DataFrame) -> DataFrame:
         F.min_by("label", ORDER_KEY).alias("label"),
         F.count(F.lit(1)).alias("copies"),
         F.coalesce(F.min("label") != F.max("label"), F.lit(False)).alias("labels_differ"),
-        by_digest=True,
     ).select(ORDER_KEY, "label", "copies", "labels_differ")
 
 
-def keep_first_rows(cleaned: DataFrame, columns=("label", "subject", "body_raw"), with_text: bool = True) -> DataFrame:
-    """The surviving rows: per distinct non-empty clean_text, the lowest email_id with its
-    own values in ``columns``, even when copies carry other labels.
+def keep_first_rows(cleaned: DataFrame, columns=("label", "subject", "body_raw")) -> DataFrame:
+    """The surviving rows without their texts: per distinct non-empty clean_text, the lowest
+    email_id with its own values in ``columns``, even when copies carry other labels.
 
-    Without ``with_text`` the texts are left out and never shuffled, only their digests.
+    The texts are never shuffled, only their digests (see ``text_groups`` for rows with texts).
     """
     cols = [c for c in columns if c in cleaned.columns]
     first = F.min_by(F.struct(F.col(ORDER_KEY), *[F.col(c) for c in cols]), ORDER_KEY).alias("_first")
-    return _text_groups(cleaned, first, by_digest=not with_text).select(
-        *[F.col(f"_first.{c}").alias(c) for c in [ORDER_KEY, *cols]], *(["clean_text"] if with_text else [])
-    )
+    return _text_groups(cleaned, first).select(*[F.col(f"_first.{c}").alias(c) for c in [ORDER_KEY, *cols]])
+
 
+def numbered_texts(cleaned: DataFrame) -> DataFrame:
+    """``cleaned`` with the digest of each text and a number for each row, to be stored for ``text_groups``."""
+    return cleaned.withColumn("_text_key", text_key()).withColumn("_row", F.monotonically_increasing_id())
 
-def text_groups(cleaned: DataFrame, columns=("label",)) -> DataFrame:
+
+def text_groups(stored: DataFrame, columns=("label",)) -> DataFrame:
     """One row per distinct clean_text, the empty text included: the number of copies and
-    the lowest email_id with its own values in ``columns``."""
-    cols = [c for c in columns if c in cleaned.columns]
-    first = F.min_by(F.struct(F.col(ORDER_KEY), *[F.col(c) for c in cols]), ORDER_KEY).alias("_first")
-    return cleaned.groupBy("clean_text").agg(F.count(F.lit(1)).alias("copies"), first).select(
-        "clean_text", "copies", *[F.col(f"_first.{c}").alias(c) for c in [ORDER_KEY, *cols]]
-    )
+    the lowest email_id with its own values in ``columns``.
+
+    ``stored`` is a stored table of ``numbered_texts``.  Each text's first row is found by digest
+    and number alone.  The texts then stream past these numbers, so no task sorts or holds them,
+    however many a task is given.
+    """
+    cols = [c for c in columns if c in stored.columns]
+    firsts = stored.groupBy("_text_key").agg(F.count(F.lit(1)).alias("copies"), F.min_by("_row", ORDER_KEY).alias("_row"))
+    return stored.join(firsts.select("_row", "copies").hint("shuffle_hash"), "_row").select("clean_text", "copies", ORDER_KEY, *cols)
 
 
 def funnel_from_groups(groups: DataFrame, is_empty=None) -> DataFrame:
@@ -146,7 +150,7 @@ def cleaning_funnel(cleaned: DataFrame) -> DataFrame:
 def avg_tokens(cleaned: DataFrame) -> DataFrame:
     """Mean number of space-separated tokens per distinct non-empty clean_text (null when none)."""
     tokens = F.max(F.size(F.split("clean_text", " "))).alias("tokens")
-    return _text_groups(cleaned, tokens, by_digest=True).agg(F.avg("tokens").cast("double").alias("avg_tokens"))
+    return _text_groups(cleaned, tokens).agg(F.avg("tokens").cast("double").alias("avg_tokens"))
 
 
 def preview(cleaned: DataFrame, chars: int = 160) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from inboxlens.functions.structural import FEATURES, feature_columns
 from inboxlens.operators import cleaning as CL
+from inboxlens.sources.storage import materialize, new_run_path
 from inboxlens.sources.tables import read_table
 
 CORPUS = "mail_corpus"
@@ -28,6 +29,18 @@ def cleaned(corpus_df: DataFrame, with_features: bool = False, extra=()) -> Data
     return df
 
 
+def grouped_texts(corpus_df: DataFrame, columns=("label",), with_features: bool = False, extra=()) -> DataFrame:
+    """``cleaning.text_groups`` of the corpus, whose cleaned rows are stored first.
+
+    The mail is dealt out before it is cleaned: a file can be one single stretch to Spark, and
+    one task would clean it all.
+    """
+    dealt = corpus_df.select(CL.ORDER_KEY, "label", "subject", "body", *extra).repartition(CL.ORDER_KEY)
+    rows = CL.numbered_texts(cleaned(dealt, with_features, extra))
+    rows = rows.select("_row", "_text_key", CL.ORDER_KEY, *columns, "clean_text")
+    return CL.text_groups(materialize(rows, f"{new_run_path(corpus_df.sparkSession, 'texts')}/cleaned"), columns)
+
+
 def survivors(
     corpus_df: DataFrame, columns=("label",), with_features: bool = False, extra=(), with_text: bool = True
 ) -> DataFrame:
@@ -36,4 +49,6 @@ def survivors(
     Jobs that do not read ``clean_text`` leave it out, so that no text is shuffled.
     """
     cols = list(columns) + (list(FEATURES) if with_features else []) + list(extra)
-    return CL.keep_first_rows(cleaned(corpus_df, with_features, extra), cols, with_text)
+    if not with_text:
+        return CL.keep_first_rows(cleaned(corpus_df, with_features, extra), cols)
+    return CL.non_empty(grouped_texts(corpus_df, cols, with_features, extra)).select(CL.ORDER_KEY, *cols, "clean_text")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from inboxlens.operators import cleaning as CL
 from inboxlens.operators import quality as Q
-from inboxlens.plans.common import cleaned, corpus
+from inboxlens.plans.common import corpus, grouped_texts
 from inboxlens.sources.storage import materialize, new_run_path, write_text_file
 
 
@@ -54,7 +54,7 @@ def clean_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def save_clean(df: DataFrame, out: str) -> DataFrame:
     """Cleans the mail ``df`` and saves the clean table and its summary under ``out``."""
     spark = df.sparkSession
-    groups = materialize(CL.text_groups(cleaned(df), ("label", "subject", "body_raw")), f"{out}/text_groups")
+    groups = materialize(grouped_texts(df, ("label", "subject", "body_raw")), f"{out}/text_groups")
     clean = groups.where(F.length("clean_text") > 0).select(
         "email_id", "label", "subject", "body_raw", "clean_text"
     )

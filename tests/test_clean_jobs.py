@@ -8,7 +8,7 @@ import pytest
 
 from inboxlens.functions.structural import FEATURES
 from inboxlens.plans import cleaning, corpus, features, model, quality, stages, tfidf
-from inboxlens.plans.common import REQUIRED_COLUMNS
+from inboxlens.plans.common import REQUIRED_COLUMNS, grouped_texts, survivors
 
 
 @pytest.fixture(scope="module", params=["odd", "sf0001"])
@@ -150,3 +150,13 @@ def test_heldout_errors_by_segment_add_up(spark, sf0001):
     assert sum(r.rows for r in parts) == whole.rows and all(r.positives + r.negatives == r.rows for r in parts)
     false_alarms = sum(r.false_positive_rate * r.negatives for r in parts if r.negatives)
     assert false_alarms == pytest.approx(whole.false_positive_rate * sum(r.negatives for r in parts))
+
+
+def test_first_copies_are_found_without_sorting_texts(spark):
+    mail = [(1, 1, "a", "word"), (2, 0, "A", "<b>word</b>"), (3, 0, None, "other"), (3, 0, None, "other"), (4, 1, "", "..")]
+    mail = spark.createDataFrame(mail, "email_id long, label int, subject string, body string")
+    found = survivors(mail)
+    assert sorted(map(tuple, found.collect())) == [(1, 1, "a word"), (3, 0, "other")]
+    groups = {r.clean_text: (r.copies, r.email_id) for r in grouped_texts(mail).collect()}
+    assert groups == {"a word": (2, 1), "other": (2, 3), "": (1, 4)}
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
