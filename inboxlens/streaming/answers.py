@@ -1,14 +1,13 @@
 """Answering submitted mail as it arrives: label, probability, reasons, or a refusal.
 
 The saved vocabulary and model are small, so every task holds them and scores an email from
-its own row alone.  An answer therefore doesn't depend on what else arrived, needs no join, and
-reaches Spark's file sink exactly once, with its log entry in the same row.
+its own row alone.  An answer therefore doesn't depend on what else arrived, and reaches Spark's
+file sink exactly once, with its log entry in the same row.
 """
 
 from __future__ import annotations
 
 import time
-from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -32,30 +31,24 @@ LOG = ("arrival_id", "answered_at", "latency_ms", "status_code", "label")
 DISCLAIMER = "Advisory only."
 
 
-def _scorer(model: LinearModel, names: list[str], idf: np.ndarray, sublinear: bool, top: int):
-    """A function of an email's terms and structural features; null terms are not scored."""
-    places = {term: place for place, term in enumerate(names[AS.OFFSET :])}
+def _scorer(model: LinearModel, names: list[str], top: int):
+    """A function of an email's TF-IDF entries and structural features; null features are not scored."""
 
-    def score(terms, structural) -> tuple[float, list[str]]:
-        counts = Counter(place for place in map(places.get, terms) if place is not None)
-        found = np.array(sorted(counts), np.int64)
-        often = np.array([counts[place] for place in found], float)
-        weights = (1 + np.log(often) if sublinear else often) * idf[found]
-        if len(found):
-            weights /= np.sqrt(weights @ weights)
+    def score(places, weights, structural) -> tuple[float, list[str]]:
         own = np.flatnonzero(structural)
-        features, values = np.concatenate([own, found + AS.OFFSET]), np.concatenate([structural[own], weights])
+        features = np.concatenate([own, np.asarray(places, np.int64) + AS.OFFSET])
+        values = np.concatenate([structural[own], np.asarray(weights, float)])
         return model.probability(features, values), [names[i] for i in model.strongest(features, values, top)[0]]
 
     @F.pandas_udf("probability double, top_features array<string>, answered_ms long")
-    def scored(terms: pd.Series, structural: pd.Series) -> pd.DataFrame:
-        rows = [(None, None) if t is None else score(t, np.asarray(s, float)) for t, s in zip(terms, structural)]
+    def scored(places: pd.Series, weights: pd.Series, structural: pd.Series) -> pd.DataFrame:
+        rows = [(None, None) if s is None else score(p, w, np.asarray(s, float)) for p, w, s in zip(places, weights, structural)]
         return pd.DataFrame(rows, columns=["probability", "top_features"]).assign(answered_ms=time.time_ns() // 1_000_000)
 
     return scored.asNondeterministic()
 
 
-def answer_arrivals(stream: DataFrame, scored, settings: TF.TfidfSettings, threshold: float) -> DataFrame:
+def answer_arrivals(stream: DataFrame, scored, vocab: DataFrame, settings: TF.TfidfSettings, threshold: float) -> DataFrame:
     """One row for each ``arrival_id``, with the columns of ``ANSWER`` and ``LOG``.
 
     Status 403: no consent, and the text is not looked at; 400: no text is left after cleaning;
@@ -71,9 +64,11 @@ def answer_arrivals(stream: DataFrame, scored, settings: TF.TfidfSettings, thres
     )
     status: Column = F.when(~F.col("agreed"), 403).when(F.length("clean_text") == 0, 400).otherwise(200)
     rows = with_clean_text(rows, "raw").select("arrival_id", "structural", "clean_text", status.alias("status_code"))
-    terms = F.when(F.col("status_code") == 200, TF.terms("clean_text", settings.stop_words, settings.ngram_max))
-    rows = rows.select("arrival_id", "status_code", scored(terms, F.col("structural")).alias("s"))
-    accepted = F.col("status_code") == 200
+    # Only an email's few entries in the vocabulary reach the scoring function, not its terms.
+    tf = TF.term_frequencies(rows, settings.stop_words, "arrival_id", carry=("status_code", "structural"), ngram_max=settings.ngram_max)
+    rows, accepted = TF.with_tfidf(tf, vocab, settings.sublinear_tf), F.col("status_code") == 200
+    scores = scored(F.col("tfidf.term_index"), F.col("tfidf.weight"), F.when(accepted, F.col("structural")))
+    rows = rows.select("arrival_id", "status_code", scores.alias("s"))
     return rows.select(
         "arrival_id", "status_code",
         F.when(accepted, F.when(F.col("s.probability") >= threshold, "phishing").otherwise("legitimate")).alias("label"),
@@ -95,11 +90,10 @@ def classify_incoming(
     baseline = fitted_baseline(spark, data_dir)
     vocab, settings = load_vocabulary(spark, baseline.vocab_path)
     names = [row.feature for row in feature_names(spark, vocab).orderBy("feature_index").collect()]
-    idf = np.array([row.idf for row in vocab.orderBy("term_index").collect()])
-    scored = _scorer(linear_model(spark, baseline), names, idf, settings.sublinear_tf, top)
+    scored = _scorer(linear_model(spark, baseline), names, top)
     source = table_path(data_dir, "incoming_mail")
     out = out_dir or lasting_path(spark, "classify_incoming", source)
-    return run_append(answer_arrivals(file_stream(spark, source), scored, settings, threshold), out).select(*ANSWER)
+    return run_append(answer_arrivals(file_stream(spark, source), scored, vocab, settings, threshold), out).select(*ANSWER)
 
 
 def answer_log(spark: SparkSession, out_dir: str) -> DataFrame:

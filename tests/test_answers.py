@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from inboxlens.functions.text import combine_subject_body
 from inboxlens.operators import cleaning as CL
+from inboxlens.operators import tfidf as TF
 from inboxlens.operators.contributions import LinearModel
 from inboxlens.plans import model as PM
 from inboxlens.streaming import answers
@@ -69,3 +70,15 @@ def test_reasons_equal_those_of_the_corpus_job(spark, sf0001, tmp_path):
     want = PM.top_feature_contributions(spark, str(folder)).groupBy("email_id").agg(F.sort_array(F.collect_list(F.struct("rank", "feature"))).alias("f"))
     for row in want.collect():
         assert got[row.email_id] == [f.feature for f in row.f]
+
+
+def test_only_entries_in_the_vocabulary_reach_the_scoring_function(spark):
+    mail = [(1, True, "hello", " ".join(f"word{i}" for i in range(500)))]
+    mail = spark.createDataFrame(mail, "arrival_id long, consent boolean, subject string, body string")
+    vocab = spark.createDataFrame([("hello", 0, 1.0), ("word7 word8", 1, 1.0)], "term string, term_index int, idf double")
+
+    def entries(places, weights, structural):
+        none = F.array().cast("array<string>").alias("top_features")
+        return F.struct(F.size(places).cast("double").alias("probability"), none, F.lit(0).cast("long").alias("answered_ms"))
+
+    assert answers.answer_arrivals(mail, entries, vocab, TF.TfidfSettings(), 0.5).first().probability == 2
