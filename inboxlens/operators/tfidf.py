@@ -5,14 +5,16 @@ the fitted model is a vocabulary table ``(term, term_index, df, total_tf, idf)``
 settings.
 
 Shuffles: a document's terms are counted, looked up and normalized within its own row, where
-the document lies, so only document frequencies move.  They are one aggregation by term with
-partial aggregation before its shuffle, so a term found in every email costs one row per map
-task.
+the document lies, so only document frequencies move.  They are summed within each batch of
+documents first, so a term found in every email costs one row per batch, and no task holds the
+terms of more than a bounded number of documents.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
@@ -28,6 +30,8 @@ TOKEN = WORDCHAR + "{2,}"
 MAX_STOP_WORDS = 100_000
 # Documents whose terms are held as Python strings at a time.
 COUNTED_TOGETHER = 256
+# Documents for each task that sums document frequencies.
+DOCS_PER_SUM = 10_000
 
 
 @dataclass
@@ -138,11 +142,28 @@ def term_frequencies(docs: DataFrame, stop_words, key: str = "email_id", text: s
     return docs.select(key, *carry, _counted(tokens(text), stop_words, ngram_max).alias("terms"))
 
 
-def document_frequencies(tf: DataFrame) -> DataFrame:
-    """``(term, df, total_tf)`` over all documents, before any pruning."""
-    return tf.select(F.inline("terms")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("df"), F.sum("tf").cast("long").alias("total_tf")
-    )
+def document_frequencies(tf: DataFrame, n_docs: int | None = None, by=()) -> DataFrame:
+    """``(*by, term, df, total_tf)`` over all documents, before any pruning.
+
+    Most pairs of words are rare, so a map task that summed all its documents would hold nearly
+    every pair in them.  Batches are summed one at a time instead, and the number of tasks that
+    add them up follows the number of documents (``n_docs``, counted when not given).
+    """
+    keys = [*by, "term"]
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            documents = batch.column("terms")
+            term, often = documents.flatten().flatten()
+            owners = pc.list_parent_indices(documents)
+            columns = {name: batch.column(name).take(owners) for name in by} | {"term": term.cast(pa.string()), "tf": often}
+            sums = pa.table(columns).group_by(keys).aggregate([("tf", "count"), ("tf", "sum")])
+            yield from sums.select([*keys, "tf_count", "tf_sum"]).rename_columns([*keys, "df", "total_tf"]).to_batches()
+
+    schema = ", ".join([*(f"`{name}` {tf.schema[name].dataType.simpleString()}" for name in by), "term string, df long, total_tf long"])
+    parts = max(1, math.ceil((tf.count() if n_docs is None else n_docs) / DOCS_PER_SUM))
+    sums = tf.select(*by, "terms").mapInArrow(summed, schema).repartition(parts, *keys)
+    return sums.groupBy(*keys).agg(F.sum("df").alias("df"), F.sum("total_tf").alias("total_tf"))
 
 
 def _doc_count_bound(value: float, n_docs: int) -> float:

@@ -96,7 +96,7 @@ def _fitted_features(surv: DataFrame, n_docs: int, stops: list[str], settings: T
     """Fits a vocabulary on stored survivors."""
     settings.stop_words, settings.n_docs = stops, n_docs
     tf = _term_frequencies(surv, stops, settings)
-    vocab = materialize(TF.fit_vocabulary(TF.document_frequencies(tf), n_docs, settings), f"{out}/vocabulary_fit")
+    vocab = materialize(TF.fit_vocabulary(TF.document_frequencies(tf, n_docs), n_docs, settings), f"{out}/vocabulary_fit")
     if vocab.limit(1).count() == 0:
         raise ValueError("the vocabulary is empty: no term meets the document-frequency bounds")
     return FeatureBuild(surv, n_docs, settings, tf, vocab, out)
@@ -179,8 +179,7 @@ def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per term: survivors containing it and its total count.
 
-    The survivors are stored first.  A task then counts the terms of one stretch of a file,
-    whose size is bounded, and not of a share of the corpus.
+    The survivors are stored first, so that counting them does not clean the corpus again.
     """
     surv = materialize(survivors(corpus(spark, data_dir), columns=()), f"{new_run_path(spark, 'frequencies')}/survivors")
     return TF.document_frequencies(TF.term_frequencies(surv, stop_words(spark, data_dir)))

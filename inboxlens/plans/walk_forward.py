@@ -56,8 +56,7 @@ def walk_forward_evaluation(spark: SparkSession, data_dir: str, out_dir: str | N
     clean = materialize(clean.withColumn(QUARTER, F.trunc(utc_day("received_at"), "quarter")), f"{out}/clean")
     stops = stop_words(spark, data_dir)
     tf = materialize(TF.term_frequencies(clean, stops, carry=("label", QUARTER, *FEATURES)), f"{out}/terms")
-    by_quarter = tf.select(QUARTER, F.inline("terms")).groupBy(QUARTER, "term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
-    by_quarter = materialize(by_quarter, f"{out}/frequencies")
+    by_quarter = materialize(TF.document_frequencies(tf, by=(QUARTER,)), f"{out}/frequencies")
 
     # One row for each quarter of the calendar that has mail.
     counts = clean.groupBy(QUARTER).agg(F.count_if(F.col("label") == 1).alias("bad"), F.count_if(F.col("label") == 0).alias("good")).orderBy(QUARTER).collect()

@@ -97,3 +97,17 @@ def test_terms_are_weighted_where_their_email_lies(spark):
 def test_document_frequencies_count_stored_texts(spark, sf0001):
     plan = PT.document_frequencies(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1  # by term; the texts were grouped and stored before
+
+
+def test_document_frequencies_are_summed_by_batch(spark):
+    texts = [(i, i % 2, "aa bb aa" if i % 3 else f"aa w{i}") for i in range(60)] + [(60, None, None), (61, None, "aa")]
+    tf = TF.term_frequencies(spark.createDataFrame(texts, "email_id long, part int, clean_text string"), [], carry=("part",))
+    want = {}
+    for _, part, text in texts:
+        for term, often in Counter(_py_terms(text or "", ())).items():
+            df, total = want.get((part, term), (0, 0))
+            want[part, term] = df + 1, total + often
+    found = TF.document_frequencies(tf, by=("part",))
+    assert {(r.part, r.term): (r.df, r.total_tf) for r in found.collect()} == want
+    plan = TF.document_frequencies(tf)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan.split("Exchange")[1]  # no map task holds all its documents' terms
