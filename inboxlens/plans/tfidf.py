@@ -172,8 +172,9 @@ def email_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every term in every survivor, before vocabulary pruning."""
-    surv = survivors(corpus(spark, data_dir), columns=())
-    return TF.term_frequencies(surv, stop_words(spark, data_dir)).select("email_id", F.inline("terms"))
+    tf = TF.term_frequencies(survivors(corpus(spark, data_dir), columns=()), stop_words(spark, data_dir))
+    # With the bare column Spark would filter out empty lists first, and count all terms once more for that.
+    return tf.select("email_id", F.inline(F.coalesce("terms", F.array())))
 
 
 def document_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

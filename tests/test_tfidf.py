@@ -111,3 +111,8 @@ def test_document_frequencies_are_summed_by_batch(spark):
     assert {(r.part, r.term): (r.df, r.total_tf) for r in found.collect()} == want
     plan = TF.document_frequencies(tf)._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan.split("Exchange")[1]  # no map task holds all its documents' terms
+
+
+def test_terms_are_counted_once(spark, sf0001):
+    plan = PT.term_frequencies(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
