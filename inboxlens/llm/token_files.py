@@ -11,18 +11,19 @@ word and each document's id and length, so a reader can decode any block on its
 from __future__ import annotations
 
 import os
-import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import cache
-from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inboxlens.llm import simple8b
+from inboxlens.llm.alignment import byte_letters
 from inboxlens.llm.files import new_file, open_input, open_output
 
 MAGIC = b"TOKIDS08"
@@ -32,12 +33,6 @@ WORDS_KEPT = 1_000_000
 CHARACTERS = 2_000_000
 
 
-@cache
-def ends_in_letter(letter: str) -> bool:
-    """Whether a letter still ends in one as the tokenizer sees it; some, like İ, end in a mark then."""
-    return unicodedata.normalize("NFC", letter).lower()[-1:].isalpha()
-
-
 class WordEncoder:
     """Encodes texts by a tokenizer of separate words, each distinct word once."""
 
@@ -47,31 +42,67 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes] = {}
+        # Whether the tokenizer's model gets letters, and the marks behind them, as two runs of bytes.
+        split = self.tokenizer.pre_tokenizer
+        self.by_runs = split is not None and [run for run, _ in split.pre_tokenize_str("é.,")] == ["Ã©", ".,"]
+        self.letters = {byte: letter for letter, byte in byte_letters().items() if byte != ord(" ")}
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
-        split, size = [], 0
+        held, size = [], 0
         for text in texts:
-            split.append(text.replace("\n", " ").split(" "))
+            held.append(text)
             size += len(text)
             if size > CHARACTERS:
-                yield from self._encoded(split)
-                split, size = [], 0
-        yield from self._encoded(split)
-
-    def _encoded(self, split: list[list[str]]) -> Iterator[np.ndarray]:
-        distinct = set(chain.from_iterable(split))
+                yield from self._encoded(held)
+                held, size = [], 0
+        if held:
+            yield from self._encoded(held)
+
+    def _encoded(self, texts: list[str]) -> Iterator[np.ndarray]:
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) + len(distinct) > WORDS_KEPT:
             self.known = {}
-        new = distinct - self.known.keys()
-        # A full stop or comma after a letter is a token of its own: "end." is "end" and ".".
-        stems = {word: word[:-1] for word in new if word[-1:] in (".", ",") and ends_in_letter(word[-2:-1])}
-        plain = [*((new - stems.keys()) | (set(stems.values()) - self.known.keys()) | ({".", ","} - self.known.keys()))]
-        for word, found in zip(plain, self.tokenizer.encode_batch(plain, add_special_tokens=False)):
+        self._learn([word for word in distinct if word not in self.known])
+        ids = [self.known[word] for word in distinct]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        ids, starts = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(lengths) - lengths
+        places = words.indices.to_numpy()
+        ends = np.append(0, np.cumsum(lengths[places]))
+        # Each word's ids lie together; its place among them is that in the texts, shifted.
+        found = ids[np.repeat(starts[places] - ends[:-1], lengths[places]) + np.arange(ends[-1])]
+        bounds = ends[split.offsets.to_numpy()].tolist()
+        for start, end in zip(bounds, bounds[1:]):
+            yield found[start:end]
+
+    def _learn(self, words: list[str]) -> None:
+        """Adds the ids of new words.
+
+        Letters with marks behind them ("end.)") are two runs to the tokenizer.  The runs of letters
+        are normalized together, and each distinct result goes to its model once.
+        """
+        stems = {word: word.rstrip(punctuation) for word in words} if self.by_runs else {}
+        stems = {word: stem for word, stem in stems.items() if stem.isalpha()}
+        new = [stem for stem in set(stems.values()) if stem not in self.known]
+        normal = " ".join(new)
+        if self.tokenizer.normalizer is not None:
+            normal = self.tokenizer.normalizer.normalize_str(normal)
+        # Some letters, like İ, end in a mark once they are normalized; their words are encoded whole.
+        forms = {stem: form for stem, form in zip(new, normal.split(" ")) if form.isalpha()}
+        stems = {word: stem for word, stem in stems.items() if stem in forms or stem in self.known}
+        distinct = [*set(forms.values())]
+        spelled = " ".join(distinct).encode().decode("latin-1").translate(self.letters).split(" ")
+        model = self.tokenizer.model
+        ids = {form: array("I", [token.id for token in model.tokenize(run)]).tobytes() for form, run in zip(distinct, spelled)}
+        self.known.update((stem, ids[form]) for stem, form in forms.items())
+
+        marks = {word[len(stem) :] for word, stem in stems.items()}
+        whole = [word for word in {*marks, *(word for word in words if word not in stems)} if word not in self.known]
+        for word, found in zip(whole, self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)):
             self.known[word] = array("I", found.ids).tobytes()
         for word, stem in stems.items():
-            self.known[word] = self.known[stem] + self.known[word[-1]]
-        for words in split:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
+            self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
 
 
 def _writer(folder: str, tokenizer_file: str, end_id: int):

@@ -1,5 +1,6 @@
 import os
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 from hypothesis import given, settings
@@ -50,3 +51,17 @@ def test_every_letter_before_a_full_stop_or_comma(tokenizers):
     whole = Tokenizer.from_file(path).encode_batch(words, add_special_tokens=False)
     differ = [word for word, ids, found in zip(words, WordEncoder(path).encode(words), whole, strict=True) if ids.tolist() != found.ids]
     assert differ == []
+
+
+def test_letters_are_encoded_apart_from_the_marks_behind_them(tokenizers):
+    encoder, whole = WordEncoder(os.path.join(tokenizers, "word_bpe_49k.json")), []
+    library = encoder.tokenizer
+
+    def encode_batch_fast(words, **options):
+        whole.extend(words)
+        return library.encode_batch_fast(words, **options)
+
+    encoder.tokenizer = SimpleNamespace(normalizer=library.normalizer, model=library.model, encode_batch_fast=encode_batch_fast)
+    texts = ["Ende!) ENDE?! (ende) ende", "été&&& İ., <|endoftext|>!", "word's ende!)", ""]
+    assert [ids.tolist() for ids in encoder.encode(texts)] == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert sorted(whole) == sorted(["", "!)", "?!", "(ende)", "&&&", "İ.,", "<|endoftext|>!", "word's"])
